@@ -86,7 +86,7 @@ def tie_order(df: DataFrame) -> list[str]:
     """The trim's tie order, limited to the columns the points carry."""
     from gatecraft.operators.trimming import TIE_ORDER
 
-    return [c for c in TIE_ORDER if c in df.columns]
+    return [c for c in TIE_ORDER if c == "distance" or c in df.columns]
 
 
 def current_labels(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
