@@ -20,10 +20,16 @@ def valid_reading(
     low: int = DEFAULT_LOW,
     high: int = DEFAULT_HIGH,
 ) -> Column:
-    """True when both values are non-NULL and in [low, high]; never NULL."""
+    """True when both values are non-NULL and in [low, high]; never NULL.
+
+    Written as plain comparisons so that, used as a filter, every term
+    reaches the Parquet reader as a pushed filter.
+    """
     fsc, ssc = _col(fsc), _col(ssc)
-    inside = fsc.between(low, high) & ssc.between(low, high)
-    return F.coalesce(inside, F.lit(False))
+    return (
+        fsc.isNotNull() & ssc.isNotNull()
+        & (fsc >= low) & (fsc <= high) & (ssc >= low) & (ssc <= high)
+    )
 
 
 def valid_flag(

@@ -18,17 +18,24 @@ DEFAULT_START = "unit4"
 DEFAULT_ROUNDS = 10
 
 
+# A scan smaller than this is not worth a shuffle to spread it over more cores.
+SPREAD_MIN_BYTES = 1024 * 1024
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Repartition a scan that arrives in fewer splits than the cluster has cores.
+    """Repartition a large scan that arrives in fewer splits than there are cores.
 
-    A large input already has many splits, so this adds no shuffle there; a
-    small file stored as one row group would otherwise run on one core.
+    A large input already has many splits and a small one is cheap to scan
+    on a few cores, so only a big input stored in few splits (a few huge
+    row groups, say) pays for the shuffle; the optimizer's size estimate
+    decides.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if size >= SPREAD_MIN_BYTES else df
 
 
 def points(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,15 +27,14 @@ def shared_dir(spark: SparkSession) -> str:
         return configured
     current = sc.getCheckpointDir()
     if current:
-        return current
+        return current.removeprefix("file:")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder on storage shared by all executors"
         )
     folder = tempfile.mkdtemp(prefix="gatecraft-")
     sc.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    return folder
+    return (sc.getCheckpointDir() or folder).removeprefix("file:")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

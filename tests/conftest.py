@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
+    builder = (
         SparkSession.builder.master("local[8]")
         .appName("gatecraft-tests")
         .config("spark.sql.shuffle.partitions", "8")
@@ -23,13 +23,11 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gatecraft-test-"))
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="gatecraft-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
