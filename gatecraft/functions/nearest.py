@@ -1,9 +1,11 @@
 """Nearest-centre expressions for a small, fixed list of centres.
 
 The centres are inlined as literals, so labelling a point is a projection:
-no join and no shuffle. The winner is found with ``array_min`` over
-``(squared distance, cluster id)`` structs, which orders by distance and
-breaks ties by the lower id; unlike ``least`` it also accepts one centre.
+no join and no shuffle. For a handful of centres the winner is a CASE over
+the squared distances: centre ``i`` wins when it is no farther than every
+later centre and nearer than every earlier one, so ties go to the lower id.
+That is plain comparisons in generated code, with no per-row objects. Longer
+lists use ``array_min`` over ``(squared distance, id)`` structs.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ FEATURES = ("ly6c", "cd11b", "sca1")
 # A centre list this long would make the generated projection too large; the
 # fit is meant for a handful of centres.
 MAX_LITERAL_CENTRES = 1024
+# Up to this many centres the winner is found by pairwise comparisons.
+MAX_CASE_CENTRES = 12
 
 
 def squared_distance(features: Sequence[str | Column], centre: Sequence[float]) -> Column:
@@ -51,6 +55,8 @@ def nearest_centre(
         raise ValueError(
             f"{len(centres)} centres is more than the {MAX_LITERAL_CENTRES} this expression supports"
         )
+    if len(centres) <= MAX_CASE_CENTRES:
+        return _nearest_by_case(centres, features)
     options = [
         F.struct(
             squared_distance(features, coords).alias("d2"),
@@ -59,3 +65,21 @@ def nearest_centre(
         for cid, coords in centres
     ]
     return F.array_min(F.array(*options))
+
+
+def _nearest_by_case(centres: Sequence[tuple[int, Sequence[float]]],
+                     features: Sequence[str | Column]) -> Column:
+    ordered = sorted(centres, key=lambda c: c[0])
+    d2 = [squared_distance(features, coords) for _, coords in ordered]
+    ids = [int(cid) for cid, _ in ordered]
+    if len(ordered) == 1:
+        return F.struct(d2[0].alias("d2"), F.lit(ids[0]).cast("int").alias("id"))
+    winner = None
+    for i in range(len(ordered) - 1):
+        cond = None
+        for j in range(i + 1, len(ordered)):
+            term = d2[i] <= d2[j]
+            cond = term if cond is None else cond & term
+        winner = (F.when(cond, F.lit(ids[i])) if winner is None else winner.when(cond, F.lit(ids[i])))
+    best_id = winner.otherwise(F.lit(ids[-1])).cast("int")
+    return F.struct(F.least(*d2).alias("d2"), best_id.alias("id"))

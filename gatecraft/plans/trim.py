@@ -57,6 +57,7 @@ def store_kept(spark: SparkSession, t: tr.Trim, path: str | None = None) -> Data
     """
     path = path or scratch_dir(spark, "kept")
     sinks.write_table(t.kept, path)
+    t.release()
     return km.persist_points(spark.read.parquet(path))
 
 
@@ -105,6 +106,7 @@ def trim_outliers(spark: SparkSession, tables_dir: str, saved: str | None = None
     run = run_trim(spark, pts, tables_dir, saved, keep)
     path = output_dir(spark, "trim_outliers", output)
     sinks.write_table(run.trim.kept.select(*POINT_COLUMNS), path)
+    run.trim.release()
     pts.unpersist()
     return spark.read.parquet(path)
 
@@ -116,6 +118,7 @@ def outlier_points(spark: SparkSession, tables_dir: str, saved: str | None = Non
     run = run_trim(spark, pts, tables_dir, saved, keep)
     path = output_dir(spark, "outlier_points", output)
     sinks.write_table(run.trim.dropped.select(*POINT_COLUMNS), path)
+    run.trim.release()
     pts.unpersist()
     return spark.read.parquet(path)
 
