@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gatecraft.functions.nearest import FEATURES
 from gatecraft.operators import attribution as att
@@ -149,8 +148,8 @@ def kmeans_random_start(spark: SparkSession, tables_dir: str, k: int = 4,
                         rounds: int = DEFAULT_ROUNDS, seed: int | None = None) -> DataFrame:
     """k-means from ``k`` centres drawn uniformly from the unit cube.
 
-    Unseeded by default, as the original jobs are, so results vary between
-    runs; pass ``seed`` to repeat one.
+    Unseeded by default, so results vary between runs; pass ``seed`` to
+    repeat one.
     """
     rng = np.random.default_rng(seed)
     start = [tuple(float(v) for v in row) for row in rng.random((k, len(FEATURES)))]
@@ -280,10 +279,3 @@ def approx_marker_quantiles(spark: SparkSession, tables_dir: str, centres: str =
         "cluster_id", "marker", F.col("n").cast("bigint"),
         F.col("q")[0].alias("q05"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q95"),
     )
-
-
-def empty_summary(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], km.SUMMARY_SCHEMA)
-
-
-SUMMARY_TYPE = T.StructType(km.SUMMARY_SCHEMA.fields)

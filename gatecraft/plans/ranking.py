@@ -9,7 +9,6 @@ per researcher. No reading crosses the join.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gatecraft.operators import attribution as att
 from gatecraft.operators import gating
