@@ -29,8 +29,12 @@ def ranking(sheet: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def write_ranking(spark: SparkSession, ranked: DataFrame, path: str) -> DataFrame:
-    """Write the ranking as one TSV file in rank order and read it back."""
-    sinks.write_tsv(ranked, path, ["researcher", "n_valid"], att.ranking_order())
+    """Write the ranking as TSV in rank order and read it back.
+
+    The ranking has one row per researcher, which grows with the number of
+    visiting researchers; it is one file unless it is very large.
+    """
+    sinks.write_tsv(ranked, path, ["researcher", "n_valid"], att.ranking_order(), single_file=None)
     return sinks.read_ranking(spark, path).select("researcher", "n_valid")
 
 

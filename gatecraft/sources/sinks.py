@@ -24,24 +24,37 @@ def tsv_line(columns: Sequence[str]) -> Column:
     return F.concat_ws("\t", *[F.col(name).cast("string") for name in columns])
 
 
+# Above this many rows an ordered output is written as ordered part files
+# instead of one file, so no single task sorts and writes it all.
+MAX_SINGLE_FILE_ROWS = 10_000_000
+
+
 def write_tsv(
     df: DataFrame,
     path: str,
     columns: Sequence[str],
     order_by: Sequence[str | Column],
-    single_file: bool = True,
+    single_file: bool | None = True,
+    max_single_rows: int = MAX_SINGLE_FILE_ROWS,
 ) -> None:
     """Write ``columns`` as headerless TSV lines, in ``order_by`` order.
 
     With ``single_file`` the rows go to one task and are sorted there, so the
     one part file is in order. Otherwise the rows are range-partitioned and
     sorted: part files in name order, read one after another, are in order.
+    ``single_file=None`` counts the rows first and writes one file only when
+    there are at most ``max_single_rows``.
     """
+    if single_file is None:
+        df = df.persist()
+        single_file = df.count() <= max_single_rows
     if single_file:
         out = df.repartition(1).sortWithinPartitions(*order_by)
     else:
         out = df.orderBy(*order_by)
     out.select(tsv_line(columns).alias("value")).write.mode("overwrite").text(path)
+    if df.is_cached:
+        df.unpersist()
 
 
 def write_table(df: DataFrame, path: str) -> None:
