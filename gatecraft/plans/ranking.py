@@ -81,8 +81,8 @@ def validity_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def range_gate(spark: SparkSession, tables_dir: str, output: str | None = None,
-               write: bool = False) -> DataFrame:
-    """Valid readings with all columns; ``write`` stores them as a Parquet table."""
+               write: bool = True) -> DataFrame:
+    """Valid readings with all columns, stored as a Parquet table unless ``write=False``."""
     valid = gating.range_gate(tables.readings(spark, tables_dir))
     if not write:
         return valid
@@ -96,8 +96,8 @@ def gate_rejection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_markers(spark: SparkSession, tables_dir: str, output: str | None = None,
-                   write: bool = False) -> DataFrame:
-    """The points table the fits read; ``write`` stores it for reuse."""
+                   write: bool = True) -> DataFrame:
+    """The points table the fits read, stored for reuse unless ``write=False``."""
     pts = gating.select_markers(tables.readings(spark, tables_dir))
     if not write:
         return pts

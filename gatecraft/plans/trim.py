@@ -93,7 +93,6 @@ def warm_start_trim_and_recluster(spark: SparkSession, tables_dir: str, saved: s
     kept = store_kept(spark, run.trim)
     rows = refit(spark, kept, [c for _, c in run.saved.centres], rounds)
     summary = km.summary_frame(spark, rows)
-    summary.count()
     for df in (kept, pts):
         df.unpersist()
     return summary
@@ -204,6 +203,8 @@ def iterated_trim(spark: SparkSession, tables_dir: str, passes: int = 3,
             current.unpersist()
         current = kept.drop("cluster_id", "distance")
         table = Saved.from_rows(rows)
+    for df in (current, pts):
+        df.unpersist()
     return spark.createDataFrame(
         out, "pass int, cluster_id int, size bigint, ly6c double, cd11b double, sca1 double"
     )
