@@ -191,19 +191,18 @@ def iterated_trim(spark: SparkSession, tables_dir: str, passes: int = 3,
     pts = cached_points(spark, tables_dir)
     first = start_centres(spark, tables_dir, start)
     table = saved_table(spark, tables_dir, pts, None, start, rounds)
-    current = pts
+    current, cached = pts, [pts]
     out = []
     for p in range(1, passes + 1):
         if not table.centres:
             break
         kept = store_kept(spark, trim_with(current, table, keep))
+        cached.append(kept)
         rows = refit(spark, kept, first, rounds)
         out.extend((p, *r) for r in rows)
-        if current is not pts:
-            current.unpersist()
         current = kept.drop("cluster_id", "distance")
         table = Saved.from_rows(rows)
-    for df in (current, pts):
+    for df in cached:
         df.unpersist()
     return spark.createDataFrame(
         out, "pass int, cluster_id int, size bigint, ly6c double, cd11b double, sca1 double"
