@@ -36,10 +36,28 @@ from gatecraft.sources import sinks, tables
 OUTPUTS = ("ranking", "clusters", "trimmed")
 
 
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of an output folder numbered from 1 across its part files, in name order.
+
+    Each part file is numbered on its own, then shifted by the line counts of
+    the files before it; the counts table has one row per part file.
+    """
+    text = ln.read_text_lines(spark, path, file_col="path")
+    counts = sorted((r["path"], r["count"]) for r in text.groupBy("path").count().collect())
+    starts, running = [], 0
+    for file_path, n in counts:
+        starts.append((file_path, running))
+        running += int(n)
+    offsets = spark.createDataFrame(starts, "path string, _start bigint")
+    return text.join(F.broadcast(offsets), "path").select(
+        (F.col("_start") + F.col("line_no")).cast("bigint").alias("line_no"), "line"
+    )
+
+
 def _read_outputs(spark: SparkSession, out: str) -> DataFrame:
     parts = []
     for name in OUTPUTS:
-        text = ln.read_text_lines(spark, os.path.join(out, name), file_col="path")
+        text = _numbered_lines(spark, os.path.join(out, name))
         parts.append(text.select(F.lit(name).alias("output"), "line_no", "line"))
     result = parts[0]
     for p in parts[1:]:
@@ -68,7 +86,8 @@ def full_analysis(spark: SparkSession, tables_dir: str, start: str = DEFAULT_STA
     out = output_dir(spark, "full_analysis", output)
     readings = tables.readings(spark, tables_dir)
     ranked = ranking(tables.sample_sheet(spark, tables_dir), readings)
-    sinks.write_tsv(ranked, os.path.join(out, "ranking"), ["researcher", "n_valid"], ranking_order())
+    sinks.write_tsv(ranked, os.path.join(out, "ranking"), ["researcher", "n_valid"], ranking_order(),
+                    single_file=None)
     pts = cached_points(spark, tables_dir)
     _clusters_and_trim(spark, pts, start_centres(spark, tables_dir, start), out, rounds, keep)
     pts.unpersist()
@@ -85,7 +104,8 @@ def full_analysis_from_files(spark: SparkSession, tables_dir: str, start: str =
     sinks.write_table(ln.quarantine_sheet_lines(sheet_raw), os.path.join(out, "_quarantine_sheet"))
     sinks.write_table(ln.quarantine_export_lines(export), os.path.join(out, "_quarantine_export"))
     ranked = ranking(ln.scan_experiments(sheet_raw), ln.scan_scatter(export))
-    sinks.write_tsv(ranked, os.path.join(out, "ranking"), ["researcher", "n_valid"], ranking_order())
+    sinks.write_tsv(ranked, os.path.join(out, "ranking"), ["researcher", "n_valid"], ranking_order(),
+                    single_file=None)
     readings = ln.scan_measurements(export)
     pts = km.persist_points(spread(select_markers(readings, keep=("sample", "export_file", "line_no"))))
     _clusters_and_trim(spark, pts, start_centres(spark, tables_dir, start), out, rounds, keep)

@@ -219,7 +219,7 @@ def read_text_lines(spark: SparkSession, path: str, file_col: str = "path") -> D
     (``wholetext``). This suits result tables and sample sheets; large
     measurement exports should be ingested into a lines table upstream.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     pieces = files.select(
         F.input_file_name().alias(file_col),
         F.split(F.col("value"), "\n", -1).alias("pieces"),
