@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +40,21 @@ class TrimRun:
 def run_trim(spark: SparkSession, pts: DataFrame, tables_dir: str, saved: str | None = None,
              keep: float = tr.DEFAULT_KEEP, start: str = DEFAULT_START,
              rounds: int = DEFAULT_ROUNDS, exact_rows: int = tr.DEFAULT_EXACT_ROWS) -> TrimRun:
-    table = saved_table(spark, tables_dir, pts, saved, start, rounds)
-    return TrimRun(pts, table, trim_with(pts, table, keep, exact_rows))
+    """Trim against a named saved set, or against a fresh fit's summary.
+
+    For a fresh fit, the summary's counting pass and the trim's scoring are
+    the same assignment (a centre that wins no point never wins one), so the
+    points are scored once and those counts are the stored sizes.
+    """
+    if saved:
+        table = saved_table(spark, tables_dir, pts, saved, start, rounds)
+        return TrimRun(pts, table, trim_with(pts, table, keep, exact_rows))
+    fit = km.kmeans(pts, start_centres(spark, tables_dir, start), rounds)
+    scored = tr.score(pts, km.numbered(fit.centres)).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = tr._counts(scored)
+    table = Saved.from_rows(km.summary_rows(fit.centres, counts))
+    t = tr.trim_scored(scored, table.sizes, keep, tie_order(pts), exact_rows, counts=counts)
+    return TrimRun(pts, table, t)
 
 
 def trim_with(pts: DataFrame, table: Saved, keep: float = tr.DEFAULT_KEEP,
