@@ -81,14 +81,23 @@ def refit(spark: SparkSession, kept: DataFrame, start: list, rounds: int) -> lis
 
 def trim_and_recluster(spark: SparkSession, tables_dir: str, saved: str | None = None,
                        keep: float = tr.DEFAULT_KEEP, start: str = DEFAULT_START,
-                       rounds: int = DEFAULT_ROUNDS, output: str | None = None) -> DataFrame:
+                       rounds: int = DEFAULT_ROUNDS, output: str | None = None,
+                       saved_path: str | None = None) -> DataFrame:
     """Drop the farthest points of each saved cluster, fit again, summarise.
 
-    ``saved`` names a saved centroid set; by default the saved table is a
-    fresh cluster summary of the same points. Writes one TSV file.
+    The saved table is the summary file at ``saved_path`` (as written by
+    ``cluster_summary``), or the saved centroid set named ``saved``; by
+    default it is a fresh cluster summary of the same points. Writes one
+    TSV file.
     """
     pts = cached_points(spark, tables_dir)
-    run = run_trim(spark, pts, tables_dir, saved, keep, start, rounds)
+    if saved_path:
+        from gatecraft.plans.clusters import read_summary
+
+        table = Saved.from_table(read_summary(spark, saved_path))
+        run = TrimRun(pts, table, trim_with(pts, table, keep))
+    else:
+        run = run_trim(spark, pts, tables_dir, saved, keep, start, rounds)
     kept = store_kept(spark, run.trim)
     rows = refit(spark, kept, start_centres(spark, tables_dir, start), rounds)
     summary = km.summary_frame(spark, rows)
