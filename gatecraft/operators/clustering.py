@@ -62,14 +62,6 @@ def centres_from_table(table: DataFrame, features: Sequence[str] = FEATURES,
     return [(int(r[0]), tuple(float(r[f]) for f in features)) for r in rows]
 
 
-def sizes_from_table(table: DataFrame, id_col: str = "cluster_id",
-                     size_col: str = "size") -> dict[int, int]:
-    rows = table.select(id_col, size_col).limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"a cluster table may hold at most {MAX_CENTRES} centres")
-    return {int(r[0]): int(r[1]) for r in rows}
-
-
 def assign(points: DataFrame, centres: Sequence[tuple[int, Centre]],
            features: Sequence[str] = FEATURES, id_col: str = "cluster_id",
            distance_col: str | None = None) -> DataFrame:
