@@ -95,3 +95,21 @@ def test_bernoulli_sample_size_and_rows(spark, sf001):
     assert all(drawn[k] <= labelled[k] for k in drawn)
     again = plots.bernoulli_sample_points(spark, sf001).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, sample))
+
+
+def test_band_narrowing_on_real_clusters_keeps_the_same_rows(spark, sf001):
+    """Forcing the narrowing passes on real data (with repeated rows) changes nothing."""
+    from collections import Counter
+
+    pts = common.cached_points(spark, sf001)
+    key = ("cluster_id", "export_file", "line_no", "loaded_at", "distance")
+    narrowed = trim.run_trim(spark, pts, sf001, exact_rows=300)
+    assert narrowed.trim.plan.passes > 0
+    got = Counter(tuple(r) for r in narrowed.trim.kept.select(*key).collect())
+    narrowed.trim.release()
+    direct = trim.run_trim(spark, pts, sf001)
+    assert direct.trim.plan.passes == 0
+    expected = Counter(tuple(r) for r in direct.trim.kept.select(*key).collect())
+    direct.trim.release()
+    pts.unpersist()
+    assert got == expected
