@@ -66,23 +66,48 @@ def grouped_kmeans(points: DataFrame, group: str, start: Sequence[Sequence[float
     return centres
 
 
+def _final_pass(points: DataFrame, centres: DataFrame, group: str,
+                features: Sequence[str]) -> DataFrame:
+    """Centres joined with their point count and summed squared distance."""
+    labelled = _nearest(points, centres, group, features)
+    stats = labelled.groupBy(group, F.col("_best.p").alias("position")).agg(
+        F.count(F.lit(1)).alias("size"), F.sum("_best.d2").alias("sse")
+    ).withColumnRenamed(group, "_g")
+    return centres.join(
+        stats,
+        centres[group].eqNullSafe(stats["_g"]) & (centres["position"] == stats["position"]),
+        "inner",
+    )
+
+
 def grouped_summary(points: DataFrame, group: str, start: Sequence[Sequence[float]],
                     rounds: int = 10, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per group: cluster_id (1-based position), size from a counting pass, centre."""
     pts = points.select(group, *features).persist(StorageLevel.MEMORY_AND_DISK)
     centres = grouped_kmeans(pts, group, start, rounds, features)
-    labelled = _nearest(pts, centres, group, features)
-    sizes = labelled.groupBy(group, F.col("_best.p").alias("position")).agg(
-        F.count(F.lit(1)).alias("size")
-    ).withColumnRenamed(group, "_g")
-    out = centres.join(
-        sizes,
-        centres[group].eqNullSafe(sizes["_g"]) & (centres["position"] == sizes["position"]),
-        "inner",
-    )
+    out = _final_pass(pts, centres, group, features)
     return out.select(
         centres[group],
         centres["position"].cast("int").alias("cluster_id"),
         F.col("size").cast("bigint"),
         *[centres[f] for f in features],
     )
+
+
+def grouped_cost(points: DataFrame, group: str, start: Sequence[Sequence[float]],
+                 rounds: int = 10, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per group and fitted cluster: size and sum of squared distances to the centre.
+
+    The same fit as ``grouped_summary``; its counting pass also sums each
+    point's squared distance to the centre it is nearest, so the cost needs
+    no extra scan.
+    """
+    pts = points.select(group, *features).persist(StorageLevel.MEMORY_AND_DISK)
+    centres = grouped_kmeans(pts, group, start, rounds, features)
+    out = _final_pass(pts, centres, group, features)
+    return out.select(
+        centres[group],
+        centres["position"].cast("int").alias("cluster_id"),
+        F.col("size").cast("bigint"),
+        F.col("sse").cast("double"),
+    )

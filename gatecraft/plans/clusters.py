@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gatecraft.functions.nearest import FEATURES
 from gatecraft.operators import attribution as att
 from gatecraft.operators import clustering as km
-from gatecraft.operators.grouped_kmeans import grouped_summary
+from gatecraft.operators.grouped_kmeans import grouped_cost, grouped_summary
 from gatecraft.plans.common import (
     DEFAULT_ROUNDS,
     DEFAULT_START,
@@ -189,6 +189,19 @@ def cluster_summary_per_experiment(spark: SparkSession, tables_dir: str,
     return grouped_summary(pts, "experiment", start_centres(spark, tables_dir, start), rounds)
 
 
+def kmeans_cost_per_experiment(spark: SparkSession, tables_dir: str,
+                               start: str = DEFAULT_START,
+                               rounds: int = DEFAULT_ROUNDS) -> DataFrame:
+    """Per experiment, each fitted cluster's size and squared error.
+
+    Fits as ``cluster_summary_per_experiment`` does, so experiments can be
+    compared by how tightly their points sit around their own centres.
+    """
+    labels = current_labels(spark, tables_dir, "experiment")
+    pts = points(spark, tables_dir).join(labels, "sample", "inner")
+    return grouped_cost(pts, "experiment", start_centres(spark, tables_dir, start), rounds)
+
+
 def _share(df: DataFrame, group: str) -> DataFrame:
     """n_points per (group, cluster_id) and its share of the group's points."""
     counts = df.groupBy(group, "cluster_id").agg(F.count(F.lit(1)).alias("n_points"))

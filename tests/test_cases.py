@@ -282,3 +282,26 @@ def test_current_rows_tie_breaks(spark):
     df = spark.createDataFrame(rows, "sample string, researchers string, sheet_file string, listed_at timestamp")
     got = {r.sample: r.researchers for r in att.current_rows(df).collect()}
     assert got == {"s": None, "t": "C"}
+
+
+# ------------------------------------------------------------------ grouped cost
+
+
+def test_grouped_cost_per_group_with_null_key_and_empty_centre(spark):
+    from gatecraft.operators.grouped_kmeans import grouped_cost, grouped_summary
+
+    rows = [("a", 0.0), ("a", 1.0), ("a", 10.0), ("a", 11.0),
+            (None, 1.0), (None, 3.0),
+            ("b", 5.0)]
+    pts = spark.createDataFrame(
+        [(g, x, 0.0, 0.0) for g, x in rows], "g string, ly6c double, cd11b double, sca1 double")
+    start = c1d(0, 10)
+    cost = {(r["g"], r["cluster_id"]): (r["size"], r["sse"])
+            for r in grouped_cost(pts, "g", start, rounds=3).collect()}
+    # a: centres 0.5 and 10.5; None: both points nearest 0, centre 2;
+    # b: one point, the centre at 10 wins nothing and is dropped.
+    assert cost == {("a", 1): (2, 0.5), ("a", 2): (2, 0.5),
+                    (None, 1): (2, 2.0), ("b", 1): (1, 0.0)}
+    sizes = {(r["g"], r["cluster_id"]): r["size"]
+             for r in grouped_summary(pts, "g", start, rounds=3).collect()}
+    assert sizes == {k: v[0] for k, v in cost.items()}
