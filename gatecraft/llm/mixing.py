@@ -5,6 +5,8 @@ times. These expected copies are summed along the source's documents, one
 random offset is added, and a document is emitted once for each whole number
 that the sum crosses on it. Documents are ordered by size, so that short and
 long ones are taken in equal measure and the words taken stay near the target.
+In a small source one long document can still tip the scale. So a few random
+offsets are tried at once, and the source keeps the one that comes nearest.
 """
 
 from __future__ import annotations
@@ -13,13 +15,14 @@ import math
 from collections.abc import Sequence
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecraft.llm.common import stored, words
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3.0
+OFFSETS = 32
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], total: float,
@@ -84,16 +87,27 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str =
         rate = wanted[name] / sizes[name] if sizes[name] else 0.0
         table.append((*name, r["part"], before[name] - r["first"], sizes[name], wanted[name], rate))
         before[name] += r["n"]
-    plan = spark.createDataFrame(
+    on = ["no_source", "source", "part"]
+    placed = ordered.join(spark.createDataFrame(
         table, "no_source boolean, source string, part int, shift bigint, source_size bigint,"
-               " target double, rate double")
-    # A multiple of 2^-20, so that adding it to a whole number is exact.
-    offset = F.pmod(F.xxhash64("no_source", "source", F.lit(seed)), F.lit(1 << 20)) / F.lit(1 << 20)
-    rank = F.col("place") + F.col("shift")
-    copies = F.floor((rank + 1) * F.col("rate") + offset) - F.floor(rank * F.col("rate") + offset)
-    return ordered.join(plan, ["no_source", "source", "part"]).select(
-        "doc", "size", "source_size", "target",
-        F.least(copies, F.ceil("rate")).cast("bigint").alias("copies"))
+               " target double, rate double"), on)
+
+    def copies(offset: Column) -> Column:
+        rank, rate = F.col("place") + F.col("shift"), F.col("rate")
+        crossed = F.floor((rank + 1) * rate + offset) - F.floor(rank * rate + offset)
+        return F.least(crossed, F.ceil(rate)).cast("bigint")
+
+    # Multiples of 2^-20, so that adding one to a whole number is exact.
+    start = F.pmod(F.xxhash64("no_source", "source", F.lit(seed)), F.lit((1 << 20) // OFFSETS))
+    offsets = [(start + i * ((1 << 20) // OFFSETS)) / F.lit(1 << 20) for i in range(OFFSETS)]
+    tried = placed.groupBy("no_source", "source").agg(
+        F.first("target").alias("target"), F.first(start).alias("start"),
+        *(F.sum(copies(x) * F.col("size")).alias(f"taken{i}") for i, x in enumerate(offsets))).collect()
+    best = [(r["no_source"], r["source"], (r["start"] + ((1 << 20) // OFFSETS) * min(
+        range(OFFSETS), key=lambda i: abs(r[f"taken{i}"] - r["target"]))) / (1 << 20)) for r in tried]
+    return placed.join(
+        spark.createDataFrame(best, "no_source boolean, source string, offset double"), on[:2]
+    ).select("doc", "size", "source_size", "target", copies(F.col("offset")).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
