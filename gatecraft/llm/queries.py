@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecraft.llm import host_rules, line_templates, mixing, simhash
+from gatecraft.llm import decontaminate, host_rules, line_templates, mixing, simhash
 from gatecraft.llm.common import documents
 
 
@@ -36,3 +36,10 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         F.col("key").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold benchmark items: one row per document and item."""
+    found = decontaminate.leaks(documents(spark, tables_dir), documents(spark, tables_dir, "benchmark"))
+    return found.select(F.col("key").alias("doc_id"), F.col("item").alias("item_id"), "cosine",
+                        F.col("common").alias("common_share"), F.col("answer").alias("answer_share"))
