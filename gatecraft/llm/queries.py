@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecraft.llm import decontaminate, host_rules, line_templates, mixing, simhash
+from gatecraft.llm import decontaminate, host_rules, line_templates, mixing, rule_ensemble, simhash, warc
 from gatecraft.llm.common import documents
+from gatecraft.session import scratch_dir
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,3 +44,31 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = decontaminate.leaks(documents(spark, tables_dir), documents(spark, tables_dir, "benchmark"))
     return found.select(F.col("key").alias("doc_id"), F.col("item").alias("item_id"), "cosine",
                         F.col("common").alias("common_share"), F.col("answer").alias("answer_share"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back and describe every record."""
+    pages = documents(spark, tables_dir, "pages")
+    folder = scratch_dir(spark, "archives")
+    warc.write_archives(pages, folder)
+    kind = dict(pages.dtypes)["page_id"]
+    return warc.read_archives(spark, folder).select(
+        F.col("id").cast(kind).alias("page_id"), F.col("payload_bytes").cast("bigint").alias("payload_bytes"),
+        "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality with rules learned from the labelled ones.
+
+    A fifth of the documents, chosen by a hash of their id, is held out from training.
+    """
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    labels = documents(spark, tables_dir, "labels").where(~held_out).groupBy("doc_id").agg(
+        F.max("quality").alias("label")).where("label is not null")
+    # Only as many labels as the training uses are joined with the texts.
+    labels = labels.orderBy(F.xxhash64("doc_id")).limit(rule_ensemble.TRAINING_ROWS)
+    rules, start = rule_ensemble.train(docs.join(labels, "doc_id"))
+    scored = rule_ensemble.score(docs, rules, start)
+    return scored.select("doc.doc_id", "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
