@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecraft.llm import decontaminate, host_rules, line_templates, mixing, rule_ensemble, simhash, warc
+from gatecraft.llm import decontaminate, host_rules, katz, line_templates, mixing, rule_ensemble, simhash, warc
 from gatecraft.llm.common import documents
 from gatecraft.session import scratch_dir
 
@@ -72,3 +72,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = rule_ensemble.score(docs, rules, start)
     return scored.select("doc.doc_id", "score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model learned from most of them.
+
+    A seventh of the documents, chosen by a hash of their id, is held out from training.
+    """
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    found = katz.score_documents(documents(spark, tables_dir), ~held_out)
+    return found.select(F.col("key").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens",
+                        "n_known", "train_tokens", "base_score", "score")
