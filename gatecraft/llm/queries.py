@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecraft.llm import decontaminate, host_rules, katz, line_templates, mixing, rule_ensemble, simhash, warc
+from gatecraft.llm import decontaminate, host_rules, html_text, katz, line_templates, mixing, rule_ensemble, simhash, warc
 from gatecraft.llm.common import documents
 from gatecraft.session import scratch_dir
 
@@ -83,3 +83,10 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = katz.score_documents(documents(spark, tables_dir), ~held_out)
     return found.select(F.col("key").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens",
                         "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return documents(spark, tables_dir, "pages").select(
+        "page_id", "url", html_text.main_text_column("html").alias("text")).withColumn(
+        "n_chars", F.char_length("text").cast("bigint"))
