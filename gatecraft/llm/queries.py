@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecraft.llm import decontaminate, host_rules, html_text, katz, line_templates, mixing, rule_ensemble, simhash, warc
+from gatecraft.llm import decontaminate, host_rules, html_text, katz, line_templates, mixing, rule_ensemble, simhash, suffix_index, warc
 from gatecraft.llm.common import documents
 from gatecraft.session import scratch_dir
 
@@ -90,3 +90,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents(spark, tables_dir, "pages").select(
         "page_id", "url", html_text.main_text_column("html").alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("bigint"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of earlier documents are removed."""
+    found = suffix_index.remove_repeats(documents(spark, tables_dir))
+    return found.select(F.col("key").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))

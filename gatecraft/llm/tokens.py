@@ -36,6 +36,18 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums from which the hash of any stretch of ``data`` follows, and factors for its first byte.
+
+    ``(sums[end] - sums[first]) * factors[first]`` depends on the bytes alone.
+    """
+    up, down = _powers(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    # One is added so that a zero byte counts as well.
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up, out=sums[1:])
+    return sums, down
+
+
 def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the texts' words, A-Z lower-cased, and where each text's words begin.
 
@@ -48,10 +60,7 @@ def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     blank = _BLANK[joined]
     edges = np.flatnonzero(np.diff(np.r_[True, blank].view(np.int8)))
     first, last = edges[0::2], edges[1::2]
-    up, down = _powers(len(joined))
-    sums = np.zeros(len(joined) + 1, np.uint64)
-    # One is added so that a zero byte counts as well.
-    np.cumsum((joined.astype(np.uint64) + np.uint64(1)) * up, out=sums[1:])
+    sums, down = prefix_sums(joined)
     hashes = mixed((sums[last] - sums[first]) * down[first])
     return hashes, np.r_[0, np.searchsorted(first, ends)]
 
