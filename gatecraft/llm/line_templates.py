@@ -30,16 +30,19 @@ def _lines(docs: DataFrame, text: str, key: str) -> DataFrame:
     body = whole_text(text)
     hashes = let(F.split(body, "\n"), lambda all_: F.sort_array(F.array_distinct(F.transform(
         F.filter(all_, lambda x: F.char_length(x) >= LONG_LINE), lambda x: F.xxhash64(x)))))
+    # What holds for the whole document is computed before its lines become rows.
     lines = docs.select(
-        F.xxhash64(F.col(key), body).alias("doc"), hashes.alias("long"),
-        F.posexplode(F.split(body, "\n")).alias("place", "line"))
+        F.xxhash64(F.col(key), body).alias("doc"), hashes.alias("long"), body.alias("body")
+    ).select("doc", "long", F.posexplode(F.split("body", "\n")).alias("place", "line"))
     first = F.get("long", F.lit(0))
     origin = F.when(first == F.xxhash64("line"), F.get("long", F.lit(1))).otherwise(first)
-    fields = F.regexp_replace("line", r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", FIELD)
-    return lines.select(
-        "doc", "place", F.coalesce(origin, F.lit(0)).alias("origin"), words(fields).alias("words")
-    ).where(F.size("words") > 0).withColumn(
-        "leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)))
+    # Numbers are always variable fields.
+    parsed = let(words(F.regexp_replace("line", "[0-9]+", "0")), lambda w: F.struct(
+        w.alias("words"),
+        F.xxhash64(F.size(w), F.slice(w, 1, LEADING_WORDS)).alias("leaf")))
+    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
+        "doc", "place", F.coalesce(origin, F.lit(0)).alias("origin"), parsed.alias("parsed"),
+    ).select("doc", "place", "origin", "parsed.words", "parsed.leaf")
 
 
 def _recurring(rows: DataFrame, *by: str, min_documents: int) -> DataFrame:
@@ -92,7 +95,8 @@ def drop_template_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
     kept = F.filter(F.split("body", "\n"), lambda x, i: ~F.array_contains("places", i))
     return (
         docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(key), body).alias("id"), body.alias("body"))
-        .join(stored(dropped, "dropped-lines"), "id", "left")
+        # The table of dropped lines grows with the documents, so it is never broadcast.
+        .join(stored(dropped, "dropped-lines").hint("merge"), "id", "left")
         .select("doc", places.alias("places"), F.when(F.col("places").isNull(), F.col("body")).otherwise(
             F.array_join(kept, "\n")).alias("kept_text"), F.size(F.split("body", "\n")).alias("n_lines"))
         .select("doc", "kept_text", "n_lines", F.size("places").alias("n_dropped")))
