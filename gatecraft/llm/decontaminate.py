@@ -108,7 +108,8 @@ def latent_space(passages: DataFrame, width: int, rank: int, seed: int = 0) -> n
                 for at, value in zip(batch["at"], batch["value"]):
                     total[at] += np.outer(value, value @ right[at])
             used = np.flatnonzero(total.any(axis=1))
-            yield pd.DataFrame({"at": used, "value": list(total[used])})
+            if len(used):
+                yield pd.DataFrame({"at": used, "value": list(total[used])})
 
         out = np.zeros_like(right)
         for part in passages.mapInPandas(partial, "at bigint, value array<double>").toLocalIterator():

@@ -220,7 +220,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", bat
     ``n_spans``. Matches stay within a text. A null text is empty. Rows with equal keys
     do not count as earlier than each other; rows without a key come last.
     """
-    limits = docs.stat.approxQuantile(key, [i / batches for i in range(1, batches)], 0.01)
+    cuts = [i / batches for i in range(1, batches)]
+    limits = docs.stat.approxQuantile(key, cuts, 0.01) if cuts else []
     index, found = SuffixIndex(), []
     position = F.coalesce(reduce(lambda a, b: a + b, (
         (F.col(key) > x).cast("int") for x in limits), F.lit(0)), F.lit(len(limits)))
