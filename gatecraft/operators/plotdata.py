@@ -99,6 +99,11 @@ def centroid_weights(summary: DataFrame, scale: int = DEFAULT_SCALE,
     return summary.select(*cols, *features)
 
 
-def bernoulli_sample(df: DataFrame, fraction: float = 1.0 / DEFAULT_SCALE, seed: int = 0) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; repeatable for a seed."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def bernoulli_sample(df: DataFrame, key: Sequence[str], fraction: float = 1.0 / DEFAULT_SCALE,
+                     seed: int = 0) -> DataFrame:
+    """Each row kept with probability ``fraction``, decided by a hash of ``key`` and the seed.
+
+    So the sample does not depend on how the rows are partitioned. Rows with
+    equal keys are kept or dropped together.
+    """
+    return df.where(F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(1 << 40)) < int(fraction * (1 << 40)))

@@ -13,7 +13,7 @@ from gatecraft.operators.grouped_kmeans import grouped_cost, grouped_summary
 from gatecraft.plans.common import (
     DEFAULT_ROUNDS,
     DEFAULT_START,
-    cached_points,
+    cached_markers,
     current_labels,
     points,
     start_centres,
@@ -45,7 +45,7 @@ def cluster_summary(spark: SparkSession, tables_dir: str, start: str = DEFAULT_S
 
     Writes the summary as one TSV file and returns its rows.
     """
-    pts = cached_points(spark, tables_dir)
+    pts = cached_markers(spark, tables_dir)
     summary = fit_summary(spark, pts, start_centres(spark, tables_dir, start), rounds)
     write_summary(spark, summary, output_dir(spark, "cluster_summary", output))
     pts.unpersist()
@@ -55,7 +55,7 @@ def cluster_summary(spark: SparkSession, tables_dir: str, start: str = DEFAULT_S
 def kmeans_fit(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
                rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """Centres left after a fixed number of rounds, by 1-based position."""
-    pts = cached_points(spark, tables_dir)
+    pts = cached_markers(spark, tables_dir)
     fit = km.kmeans(pts, start_centres(spark, tables_dir, start), rounds)
     pts.unpersist()
     rows = [(pos, *c) for pos, c in km.numbered(fit.centres)]
@@ -65,7 +65,7 @@ def kmeans_fit(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
 def kmeans_until_converged(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
                            tolerance: float = 1e-12, max_rounds: int = 100) -> DataFrame:
     """Rounds until the centres stop moving, then the counting pass."""
-    pts = cached_points(spark, tables_dir)
+    pts = cached_markers(spark, tables_dir)
     fit = km.kmeans_until_converged(pts, start_centres(spark, tables_dir, start),
                                     tolerance, max_rounds)
     rows = km.summary_rows(fit.centres, km.final_sizes(pts, fit.centres))
@@ -123,7 +123,7 @@ def kmeans_elbow(spark: SparkSession, tables_dir: str, rounds: int = DEFAULT_ROU
     sets = tables.centroid_sets(spark, tables_dir).select("set_id").distinct().collect()
     names = sorted(r["set_id"] for r in sets)
     starts = {name: start_centres(spark, tables_dir, name) for name in names}
-    pts = cached_points(spark, tables_dir)
+    pts = cached_markers(spark, tables_dir)
     fits = km.fit_many(pts, starts, rounds)
     # The final pass of every fit, again over one scan.
     costs = {}
@@ -153,7 +153,7 @@ def kmeans_random_start(spark: SparkSession, tables_dir: str, k: int = 4,
     """
     rng = np.random.default_rng(seed)
     start = [tuple(float(v) for v in row) for row in rng.random((k, len(FEATURES)))]
-    pts = cached_points(spark, tables_dir)
+    pts = cached_markers(spark, tables_dir)
     summary = fit_summary(spark, pts, start, rounds)
     pts.unpersist()
     return summary
@@ -167,7 +167,7 @@ def kmeans_forgy_start(spark: SparkSession, tables_dir: str, k: int = 4,
     per-task top-k: no task sorts more than its own rows and only ``k`` rows
     per task move.
     """
-    pts = cached_points(spark, tables_dir)
+    pts = cached_markers(spark, tables_dir)
     key = F.rand(seed) if seed is not None else F.rand()
     rows = pts.select(*FEATURES).orderBy(key).limit(k).collect()
     start = [tuple(float(r[f]) for f in FEATURES) for r in rows]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gatecraft.functions.nearest import FEATURES
 from gatecraft.operators import clustering as km
-from gatecraft.operators.gating import select_markers
+from gatecraft.operators.gating import READING_KEY, select_markers
 from gatecraft.sources import tables
 
 # Saved centroid set that the fits start from unless told otherwise.
@@ -37,14 +38,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if size >= SPREAD_MIN_BYTES else df
 
 
-def points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def points(spark: SparkSession, tables_dir: str, keep: Sequence[str] = READING_KEY) -> DataFrame:
     """Clustering input from the readings table: valid rows with all three markers."""
-    return select_markers(tables.readings(spark, tables_dir))
+    return select_markers(tables.readings(spark, tables_dir), keep=keep)
 
 
-def cached_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cached_points(spark: SparkSession, tables_dir: str, keep: Sequence[str] = READING_KEY) -> DataFrame:
     """``points`` spread over the cluster and persisted for repeated rounds."""
-    return km.persist_points(spread(points(spark, tables_dir)))
+    return km.persist_points(spread(points(spark, tables_dir, keep)))
+
+
+def cached_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Only the three markers of the points: all that a fit needs."""
+    return cached_points(spark, tables_dir, keep=())
 
 
 def start_centres(spark: SparkSession, tables_dir: str, set_id: str = DEFAULT_START) -> list[km.Centre]:

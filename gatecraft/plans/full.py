@@ -87,7 +87,7 @@ def full_analysis(spark: SparkSession, tables_dir: str, start: str = DEFAULT_STA
     readings = tables.readings(spark, tables_dir)
     ranked = ranking(tables.sample_sheet(spark, tables_dir), readings)
     sinks.write_tsv(ranked, os.path.join(out, "ranking"), ["researcher", "n_valid"], ranking_order(),
-                    single_file=None)
+                    single_file=False)
     pts = cached_points(spark, tables_dir)
     _clusters_and_trim(spark, pts, start_centres(spark, tables_dir, start), out, rounds, keep)
     pts.unpersist()
@@ -105,7 +105,7 @@ def full_analysis_from_files(spark: SparkSession, tables_dir: str, start: str =
     sinks.write_table(ln.quarantine_export_lines(export), os.path.join(out, "_quarantine_export"))
     ranked = ranking(ln.scan_experiments(sheet_raw), ln.scan_scatter(export))
     sinks.write_tsv(ranked, os.path.join(out, "ranking"), ["researcher", "n_valid"], ranking_order(),
-                    single_file=None)
+                    single_file=False)
     readings = ln.scan_measurements(export)
     pts = km.persist_points(spread(select_markers(readings, keep=("sample", "export_file", "line_no"))))
     _clusters_and_trim(spark, pts, start_centres(spark, tables_dir, start), out, rounds, keep)

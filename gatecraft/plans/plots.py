@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from gatecraft.functions.nearest import FEATURES
 from gatecraft.operators import clustering as km
 from gatecraft.operators import plotdata as pd_
+from gatecraft.operators.gating import READING_KEY
 from gatecraft.plans.clusters import fit_summary
-from gatecraft.plans.common import DEFAULT_ROUNDS, DEFAULT_START, cached_points, points, start_centres
+from gatecraft.plans.common import DEFAULT_ROUNDS, DEFAULT_START, cached_markers, points, start_centres
 from gatecraft.session import output_dir
 from gatecraft.sources import sinks, tables
 
@@ -61,8 +62,8 @@ def bernoulli_sample_points(spark: SparkSession, tables_dir: str,
                             fraction: float = 1.0 / pd_.DEFAULT_SCALE, seed: int = 25,
                             centres: str = DEFAULT_START) -> DataFrame:
     """About one labelled point in ``1/fraction``, drawn independently and repeatably."""
-    labelled = pd_.labelled_points(_labelled(spark, tables_dir, centres))
-    return pd_.bernoulli_sample(labelled, fraction, seed)
+    drawn = pd_.bernoulli_sample(_labelled(spark, tables_dir, centres), READING_KEY, fraction, seed)
+    return pd_.labelled_points(drawn)
 
 
 def feature_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def centroid_weights(spark: SparkSession, tables_dir: str, centres: str = DEFAUL
 def centroid_plot_data(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
                        rounds: int = DEFAULT_ROUNDS, scale: int = pd_.DEFAULT_SCALE) -> DataFrame:
     """Fit the cluster summary and reduce it to weighted centres."""
-    pts = cached_points(spark, tables_dir)
+    pts = cached_markers(spark, tables_dir)
     summary = fit_summary(spark, pts, start_centres(spark, tables_dir, start), rounds)
     pts.unpersist()
     return pd_.centroid_weights(summary, scale, keep_size=True)

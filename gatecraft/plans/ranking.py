@@ -29,13 +29,13 @@ def ranking(sheet: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def write_ranking(spark: SparkSession, ranked: DataFrame, path: str) -> DataFrame:
-    """Write the ranking as TSV in rank order and read it back.
+    """Write the ranking as ordered TSV part files and return it in rank order.
 
     The ranking has one row per researcher, which grows with the number of
-    visiting researchers; it is one file unless it is very large.
+    visiting researchers.
     """
-    sinks.write_tsv(ranked, path, ["researcher", "n_valid"], att.ranking_order(), single_file=None)
-    return sinks.read_ranking(spark, path).select("researcher", "n_valid")
+    sinks.write_tsv(ranked, path, ["researcher", "n_valid"], att.ranking_order(), single_file=False)
+    return sinks.read_ranking(spark, path).orderBy(*att.ranking_order())
 
 
 def researcher_ranking(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

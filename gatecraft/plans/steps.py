@@ -20,7 +20,7 @@ from gatecraft.plans.clusters import SUMMARY_COLUMNS, fit_summary
 from gatecraft.plans.common import (
     DEFAULT_ROUNDS,
     DEFAULT_START,
-    cached_points,
+    cached_markers,
     points,
     start_centres,
 )
@@ -67,7 +67,7 @@ def rank_researchers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_clusters(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
                    rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """The cluster summary with each row's position in cluster_id order."""
-    pts = cached_points(spark, tables_dir)
+    pts = cached_markers(spark, tables_dir)
     summary = fit_summary(spark, pts, start_centres(spark, tables_dir, start), rounds)
     pts.unpersist()
     # At most one row per starting centre, so one window task is enough.
@@ -111,7 +111,7 @@ def sink_cluster_table(spark: SparkSession, tables_dir: str, start: str = DEFAUL
                        rounds: int = DEFAULT_ROUNDS, output: str | None = None) -> DataFrame:
     """Write the cluster summary as one headerless TSV file; return its numbered lines."""
     path = output_dir(spark, "sink_cluster_table", output)
-    pts = cached_points(spark, tables_dir)
+    pts = cached_markers(spark, tables_dir)
     summary = fit_summary(spark, pts, start_centres(spark, tables_dir, start), rounds)
     pts.unpersist()
     sinks.write_tsv(summary, path, SUMMARY_COLUMNS, [F.col("cluster_id")])

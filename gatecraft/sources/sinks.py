@@ -1,8 +1,8 @@
 """Writers for result tables.
 
-Small ordered results (a ranking, a cluster summary) are written as one
-headerless tab-separated file. Large point tables are written as ordered
-part files, so no single task has to write every point. Writes use
+A cluster summary is written as one headerless tab-separated file. Rankings
+and point tables grow with the data and are written as ordered part files, so
+no single task has to write them all. Writes use
 ``mode("overwrite")``: a rerun replaces the earlier output, and an
 interrupted run leaves nothing that a rerun would append to.
 """
@@ -24,37 +24,24 @@ def tsv_line(columns: Sequence[str]) -> Column:
     return F.concat_ws("\t", *[F.col(name).cast("string") for name in columns])
 
 
-# Above this many rows an ordered output is written as ordered part files
-# instead of one file, so no single task sorts and writes it all.
-MAX_SINGLE_FILE_ROWS = 10_000_000
-
-
 def write_tsv(
     df: DataFrame,
     path: str,
     columns: Sequence[str],
     order_by: Sequence[str | Column],
-    single_file: bool | None = True,
-    max_single_rows: int = MAX_SINGLE_FILE_ROWS,
+    single_file: bool = True,
 ) -> None:
     """Write ``columns`` as headerless TSV lines, in ``order_by`` order.
 
     With ``single_file`` the rows go to one task and are sorted there, so the
     one part file is in order. Otherwise the rows are range-partitioned and
     sorted: part files in name order, read one after another, are in order.
-    ``single_file=None`` counts the rows first and writes one file only when
-    there are at most ``max_single_rows``.
     """
-    if single_file is None:
-        df = df.persist()
-        single_file = df.count() <= max_single_rows
     if single_file:
         out = df.repartition(1).sortWithinPartitions(*order_by)
     else:
         out = df.orderBy(*order_by)
     out.select(tsv_line(columns).alias("value")).write.mode("overwrite").text(path)
-    if df.is_cached:
-        df.unpersist()
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -70,11 +57,8 @@ def read_tsv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_ranking(spark: SparkSession, path: str) -> DataFrame:
-    """Read back a ranking file as (researcher, n_valid), with its line order."""
-    lines = read_tsv_lines(spark, path).where(F.col("line") != "")
-    parts = F.split(F.col("line"), "\t", -1)
-    return lines.select(
-        F.col("line_no"),
-        F.get(parts, 0).alias("researcher"),
-        F.get(parts, 1).cast("bigint").alias("n_valid"),
+    """Read back a written ranking as (researcher, n_valid). A name may hold tabs; the count is last."""
+    return spark.read.text(path).where(F.col("value") != "").select(
+        F.regexp_extract("value", r"(?s)^(.*)\t", 1).alias("researcher"),
+        F.regexp_extract("value", r"([^\t]*)$", 1).cast("bigint").alias("n_valid"),
     )
