@@ -28,7 +28,7 @@ from gatecraft.llm.tokens import in_chunks, mixed, prefix_sums
 MATCH = 50
 # Bytes that are hashed to choose a place.
 SEED = 20
-CHUNK = 1 << 24
+CHUNK = 1 << 22
 PLACE_BITS = np.uint64(36)
 ROW = "key bigint, doc bigint, id bigint, at bigint, bytes binary"
 
