@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from gatecraft.operators import trimming as tr
 from gatecraft.plans import clusters, common, trim
 
@@ -113,3 +115,19 @@ def test_band_narrowing_on_real_clusters_keeps_the_same_rows(spark, sf001):
     direct.trim.release()
     pts.unpersist()
     assert got == expected
+
+
+def test_tied_distances_keep_the_quota(spark):
+    """Thousands of equal distances, more than one task may rank, and a quota in their midst."""
+    points = spark.range(5000).selectExpr(
+        "'s' as sample", "'f' as export_file", "id as line_no", "timestamp'2026-01-01' as loaded_at",
+        "double(if(id < 4000, 1, 3)) as ly6c", "0D as cd11b", "0D as sca1")
+    far = points.withColumn("ly6c", F.col("ly6c") + 100)
+    both, centres, sizes = points.union(far), [(0, (0.0, 0.0, 0.0)), (1, (100.0, 0.0, 0.0))], {0: 2000, 1: 3000}
+    exact = tr.trim(both, centres, sizes, exact_rows=100)
+    kept = exact.kept.groupBy("cluster_id").agg(F.count("*"), F.max("line_no")).collect()
+    assert sorted(map(tuple, kept)) == [(0, 1800, 1799), (1, 2700, 2699)]
+    exact.release()
+    for exact_rows in (100, 10**6):
+        near = tr.approx_trim(tr.score(both, centres), sizes, exact_rows=exact_rows)
+        assert sorted(map(tuple, near.groupBy("cluster_id").count().collect())) == [(0, 1800), (1, 2700)]
