@@ -6,8 +6,8 @@ joins the points to their group's centre list (Spark broadcasts it when the
 runtime size check allows, and shuffles otherwise), labels each point with
 ``array_min`` over the list, and aggregates partial sums per
 ``(group, position)``. Positions are then renumbered densely per group, which
-drops the centres that won nothing. The small centre table is checkpointed
-after every round, so lineage does not grow with the rounds.
+drops the centres that won nothing. Every round's centres are written and read
+back, so lineage does not grow, and Spark plans the next join from their real size.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatecraft.functions.nearest import FEATURES
-from gatecraft.session import ensure_checkpoint_dir
+from gatecraft.session import scratch_dir
 
 
 def _d2(c: Column, features: Sequence[str]) -> Column:
@@ -31,6 +31,12 @@ def _d2(c: Column, features: Sequence[str]) -> Column:
     return total
 
 
+def _stored(centres: DataFrame) -> DataFrame:
+    path = scratch_dir(centres.sparkSession, "group-centres")
+    centres.write.parquet(path)
+    return centres.sparkSession.read.schema(centres.schema).parquet(path)
+
+
 def _nearest(points: DataFrame, centres: DataFrame, group: str,
              features: Sequence[str]) -> DataFrame:
     lists = centres.groupBy(group).agg(
@@ -46,23 +52,19 @@ def _nearest(points: DataFrame, centres: DataFrame, group: str,
 def grouped_kmeans(points: DataFrame, group: str, start: Sequence[Sequence[float]],
                    rounds: int = 10, features: Sequence[str] = FEATURES) -> DataFrame:
     """Centre table ``(group, position, *features)`` after ``rounds`` rounds."""
-    spark = points.sparkSession
-    ensure_checkpoint_dir(spark)
     start_rows = F.array(*[
         F.struct(F.lit(i + 1).alias("position"), *[F.lit(float(v)).alias(f) for f, v in zip(features, c)])
         for i, c in enumerate(start)
     ])
-    centres = points.select(group).distinct().select(group, F.inline(start_rows))
-    centres = centres.checkpoint(eager=True)
+    centres = _stored(points.select(group).distinct().select(group, F.inline(start_rows)))
     for _ in range(rounds):
         labelled = _nearest(points, centres, group, features)
         stats = labelled.groupBy(group, F.col("_best.p").alias("_p")).agg(
             *[F.avg(f).alias(f) for f in features]
         )
         order = Window.partitionBy(group).orderBy("_p")
-        centres = stats.select(
-            group, F.row_number().over(order).cast("int").alias("position"), *features
-        ).checkpoint(eager=True)
+        centres = _stored(stats.select(
+            group, F.row_number().over(order).cast("int").alias("position"), *features))
     return centres
 
 
