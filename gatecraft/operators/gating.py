@@ -45,14 +45,6 @@ def count_valid(df: DataFrame, key: str = "sample", low: int = DEFAULT_LOW,
     )
 
 
-def count_rows_and_valid(df: DataFrame, key: str = "sample", low: int = DEFAULT_LOW,
-                         high: int = DEFAULT_HIGH) -> DataFrame:
-    return df.groupBy(key).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.count_if(valid_reading("fsc_a", "ssc_a", low, high)).cast("bigint").alias("n_valid"),
-    )
-
-
 def gate_rejections(df: DataFrame, key: str = "sample", low: int = DEFAULT_LOW,
                     high: int = DEFAULT_HIGH) -> DataFrame:
     """Per key: all rows, valid rows, and rows failing each scatter limit."""
