@@ -11,6 +11,7 @@ lists use ``array_min`` over ``(squared distance, id)`` structs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +19,7 @@ from pyspark.sql import functions as F
 # Feature order of a point: Ly6C, CD11b, SCA1 (the export's fields 11, 7 and 6).
 FEATURES = ("ly6c", "cd11b", "sca1")
 
-# A centre list this long would make the generated projection too large; the
-# fit is meant for a handful of centres.
+# A longer list would make the generated projection too large, so it is looped over.
 MAX_LITERAL_CENTRES = 1024
 # Up to this many centres the winner is found by pairwise comparisons.
 MAX_CASE_CENTRES = 12
@@ -52,9 +52,16 @@ def nearest_centre(
     if not centres:
         return F.lit(None).cast("struct<d2:double,id:int>")
     if len(centres) > MAX_LITERAL_CENTRES:
-        raise ValueError(
-            f"{len(centres)} centres is more than the {MAX_LITERAL_CENTRES} this expression supports"
-        )
+        listed = F.array(*(F.struct(F.lit(int(cid)).cast("int").alias("id"),
+                                    *(F.lit(float(v)).alias(f"v{i}") for i, v in enumerate(coords)))
+                           for cid, coords in centres))
+        columns = [F.col(f) if isinstance(f, str) else f for f in features]
+
+        def distance(c: Column) -> Column:
+            terms = [(col - c[f"v{i}"]) * (col - c[f"v{i}"]) for i, col in enumerate(columns)]
+            return F.struct(reduce(lambda a, b: a + b, terms).alias("d2"), c["id"].alias("id"))
+
+        return F.array_min(F.transform(listed, distance))
     if len(centres) <= MAX_CASE_CENTRES:
         return _nearest_by_case(centres, features)
     options = [

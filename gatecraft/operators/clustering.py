@@ -42,10 +42,6 @@ SUMMARY_SCHEMA = T.StructType(
     ]
 )
 
-# Largest centre table a fit accepts from a saved table; the fit keeps the
-# centres on the driver and inlines them into each round's plan.
-MAX_CENTRES = 1024
-
 
 def numbered(centres: Sequence[Centre]) -> list[tuple[int, Centre]]:
     """Centres with their 1-based positions as ids."""
@@ -55,10 +51,7 @@ def numbered(centres: Sequence[Centre]) -> list[tuple[int, Centre]]:
 def centres_from_table(table: DataFrame, features: Sequence[str] = FEATURES,
                        id_col: str = "cluster_id") -> list[tuple[int, Centre]]:
     """Read a small cluster table to the driver as ``(id, centre)`` in id order."""
-    rows = table.select(id_col, *features).limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"a cluster table may hold at most {MAX_CENTRES} centres")
-    rows = sorted(rows, key=lambda r: r[0])
+    rows = sorted(table.select(id_col, *features).collect(), key=lambda r: r[0])
     return [(int(r[0]), tuple(float(r[f]) for f in features)) for r in rows]
 
 
@@ -207,7 +200,7 @@ def summary_rows(centres: Sequence[Centre], sizes: Mapping[int, int]) -> list[tu
 
 
 def summary_frame(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
-    """A cluster summary table from at most ``MAX_CENTRES`` driver-side rows."""
+    """A cluster summary table from driver-side rows, one per centre."""
     return spark.createDataFrame(list(rows), SUMMARY_SCHEMA)
 
 

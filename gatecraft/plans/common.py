@@ -68,9 +68,7 @@ class Saved:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Saved:
-        rows = table.select("cluster_id", "size", *FEATURES).limit(km.MAX_CENTRES + 1).collect()
-        if len(rows) > km.MAX_CENTRES:
-            raise ValueError(f"a saved table may hold at most {km.MAX_CENTRES} clusters")
+        rows = table.select("cluster_id", "size", *FEATURES).collect()
         rows = sorted(rows, key=lambda r: r["cluster_id"])
         return cls(
             centres=[(int(r["cluster_id"]), tuple(float(r[f]) for f in FEATURES)) for r in rows],
