@@ -7,7 +7,8 @@ template recurs in enough unrelated documents are dropped.
 
 Copies of one document repeat all of its lines. They are no sign of
 boilerplate, so documents count as related if they share their characteristic
-line: the one with the smallest hash among their long lines.
+run of words. It is taken from the rarest part of a document: from its own text
+if it has some, and from the copied text if it is a copy, slightly changed or not.
 """
 
 from __future__ import annotations
@@ -15,41 +16,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatecraft.llm.common import let, stored, whole_text, words
+from gatecraft.llm.common import BLANKS, let, stored, whole_text, words
 
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 10
 MIN_UNRELATED = 0.2
 MIN_FIXED = 0.6
-LONG_LINE = 60
 FIELD = "<*>"
+# Runs of four words that do not end a line.
+RUN = r"(?<![^\x20\x09-\x0D])((?:[^\x20\x09-\x0D]++[\x20\x09\x0B-\x0D]++){4})"
+HAS_WORDS = r"[^\x20\x09-\x0D]"
+SAMPLED_RUNS = 48
+# Changed words make up to this share of a copy's runs rare.
+CHANGED = 0.125
 
 
 def _lines(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """Each line that has words: document, place, origin, words and leaf."""
+    """Each line that has words: document, place, words and leaf."""
     body = whole_text(text)
-    hashes = let(F.split(body, "\n"), lambda all_: F.sort_array(F.array_distinct(F.transform(
-        F.filter(all_, lambda x: F.char_length(x) >= LONG_LINE), lambda x: F.xxhash64(x)))))
-    # What holds for the whole document is computed before its lines become rows.
-    lines = docs.select(
-        F.xxhash64(F.col(key), body).alias("doc"), hashes.alias("long"), body.alias("body")
-    ).select("doc", "long", F.posexplode(F.split("body", "\n")).alias("place", "line"))
-    first = F.get("long", F.lit(0))
-    origin = F.when(first == F.xxhash64("line"), F.get("long", F.lit(1))).otherwise(first)
+    lines = docs.select(F.xxhash64(F.col(key), body).alias("doc"), body.alias("body")).select(
+        "doc", F.posexplode(F.split("body", "\n")).alias("place", "line"))
     # Numbers are always variable fields.
     parsed = let(words(F.regexp_replace("line", "[0-9]+", "0")), lambda w: F.struct(
         w.alias("words"),
         F.xxhash64(F.size(w), F.slice(w, 1, LEADING_WORDS)).alias("leaf")))
-    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
-        "doc", "place", F.coalesce(origin, F.lit(0)).alias("origin"), parsed.alias("parsed"),
-    ).select("doc", "place", "origin", "parsed.words", "parsed.leaf")
+    return lines.where(F.col("line").rlike(HAS_WORDS)).select(
+        "doc", "place", parsed.alias("parsed")).select("doc", "place", "parsed.words", "parsed.leaf")
 
 
-def _recurring(rows: DataFrame, *by: str, min_documents: int) -> DataFrame:
-    """Values of ``by`` with at least ``min_documents`` origins, with their number and that of rows."""
-    once = rows.groupBy(*by, "origin").agg(F.count("*").alias("n"))
-    return once.groupBy(*by).agg(F.count("*").alias("origins"), F.sum("n").alias("lines")).where(
-        F.col("origins") >= min_documents)
+def _origins(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """Each document that has words, once, with its ``origin``, which related documents share.
+
+    The runs with the smallest hashes stand for the whole text. They are sorted
+    by the magnitude of their number of documents. Past the few that changed
+    words have made rare, the smallest hash of the next magnitude is the origin.
+    """
+    body = whole_text(text)
+    runs = F.filter(F.split(F.regexp_replace(body, RUN, "$1\n"), "\n"), lambda x: x.rlike(HAS_WORDS))
+    hashes = F.array_distinct(F.transform(runs, lambda x: F.xxhash64(F.btrim(x, F.lit(BLANKS)))))
+    sample = stored(docs.select(
+        F.xxhash64(F.col(key), body).alias("doc"),
+        F.slice(F.sort_array(hashes), 1, SAMPLED_RUNS).alias("runs")), "word-runs").select(
+            "doc", F.explode("runs").alias("run"))
+    common = stored(sample.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select(
+        "run", F.floor(F.log2("n")).cast("int").alias("magnitude")), "common-runs")
+    ranked = sample.join(common.hint("merge"), "run", "left").groupBy("doc").agg(F.sort_array(F.collect_set(
+        F.struct(F.coalesce("magnitude", F.lit(0)).alias("magnitude"), "run"))).alias("runs"))
+    usual = F.get("runs", F.floor(F.size("runs") * CHANGED).cast("int"))["magnitude"]
+    first = let(usual, lambda m: F.get(F.filter("runs", lambda x: x["magnitude"] == m), F.lit(0)))
+    return stored(ranked.select("doc", first["run"].alias("origin")), "origins")
+
+
+def _recurring(rows: DataFrame, *by: str, source: str = "origin", min_documents: int) -> DataFrame:
+    """Values of ``by`` that come from at least ``min_documents`` different values of ``source``."""
+    return rows.select(*by, source).distinct().groupBy(*by).agg(F.count("*").alias("n")).where(
+        F.col("n") >= min_documents).select(*by)
 
 
 def template_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -61,8 +82,9 @@ def template_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",
     words are fixed.
     """
     lines = _lines(docs, text, key)
-    leaves = stored(_recurring(lines, "leaf", min_documents=min_documents).select("leaf"), "leaves")
-    shared = lines.join(leaves, "leaf", "left_semi").select(
+    leaves = stored(_recurring(lines, "leaf", source="doc", min_documents=min_documents), "leaves")
+    origins = _origins(docs, text, key)
+    shared = lines.join(leaves, "leaf", "left_semi").join(origins.hint("merge"), "doc").select(
         "doc", "place", "origin", "leaf", F.posexplode("words").alias("at", "word"))
     shared = stored(shared, "leaf-words")
     fixed = stored(_recurring(shared, "leaf", "at", "word", min_documents=min_documents)
@@ -75,8 +97,10 @@ def template_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",
         .withColumn("words", F.col("words.word"))
         .where(F.size(F.array_remove("words", FIELD)) >= MIN_FIXED * F.size("words"))
         .select("doc", "place", "origin", F.array_join("words", " ").alias("template")), "templates")
-    known = stored(_recurring(templates, "template", min_documents=min_documents).where(
-        F.col("origins") >= MIN_UNRELATED * F.col("lines")).select("template"), "boilerplate")
+    counts = templates.groupBy("template", "origin").agg(F.count("*").alias("n")).groupBy("template").agg(
+        F.count("*").alias("origins"), F.sum("n").alias("lines"))
+    known = stored(counts.where((F.col("origins") >= min_documents) & (
+        F.col("origins") >= MIN_UNRELATED * F.col("lines"))).select("template"), "boilerplate")
     return templates.join(known, "template", "left_semi").select("doc", "place", "template")
 
 

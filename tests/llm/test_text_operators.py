@@ -61,6 +61,22 @@ def test_line_templates_drop_boilerplate_but_not_copies(spark):
     assert out[200]["kept_text"] == "" and line_templates.drop_template_lines(made.limit(0)).count() == 0
 
 
+def test_line_templates_tell_copies_from_documents_with_own_text(spark):
+    # Made-up chats, terms and articles.
+    terms = "\n".join(f"Term {sentence(910 + i, 14)}" for i in range(8))
+    article = [sentence(950 + i, 12) for i in range(20)]
+    rows = [(i, f"{sentence(4000 + i, 4)}\nJoined the room again\n{sentence(5000 + i, 5)}") for i in range(20)]
+    rows += [(100 + i, "\n".join([terms, *(sentence(6000 + 10 * i + j, 6) for j in range(5))])) for i in range(20)]
+    # Copies of one article, each with one word changed.
+    for i in range(300):
+        changed = article[i % 20].split()
+        changed[i % 12] = f"new{sentence(i, 1)}"
+        rows.append((200 + i, "\n".join([*article[:i % 20], " ".join(changed), *article[i % 20 + 1:]])))
+    made = spark.createDataFrame(rows, "doc_id bigint, text string")
+    dropped = {r["doc"]["doc_id"]: r["n_dropped"] for r in line_templates.drop_template_lines(made).collect()}
+    assert dropped == {i: 1 if i < 100 else 8 if i < 200 else 0 for i, _ in rows}
+
+
 def test_simhash_groups_match_all_pairs(spark, docs):
     rows = docs.select("doc_id", "text").collect()
     prints = [simhash.fingerprint(r["text"] or "") & (1 << 64) - 1 for r in rows]
