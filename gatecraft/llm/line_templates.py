@@ -20,7 +20,6 @@ from gatecraft.llm.common import BLANKS, let, stored, whole_text, words
 
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 10
-MIN_UNRELATED = 0.2
 MIN_FIXED = 0.6
 FIELD = "<*>"
 # Runs of four words that do not end a line.
@@ -78,8 +77,8 @@ def template_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",
     """The lines to drop: ``doc`` (hash of key and text), ``place`` and ``template``.
 
     A template counts if it has at least ``min_documents`` unrelated origins,
-    which make up at least a fifth of its lines, and if at least 60% of its
-    words are fixed.
+    however often copies or a document itself repeat it, and if at least 60% of
+    its words are fixed.
     """
     lines = _lines(docs, text, key)
     leaves = stored(_recurring(lines, "leaf", source="doc", min_documents=min_documents), "leaves")
@@ -97,10 +96,7 @@ def template_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",
         .withColumn("words", F.col("words.word"))
         .where(F.size(F.array_remove("words", FIELD)) >= MIN_FIXED * F.size("words"))
         .select("doc", "place", "origin", F.array_join("words", " ").alias("template")), "templates")
-    counts = templates.groupBy("template", "origin").agg(F.count("*").alias("n")).groupBy("template").agg(
-        F.count("*").alias("origins"), F.sum("n").alias("lines"))
-    known = stored(counts.where((F.col("origins") >= min_documents) & (
-        F.col("origins") >= MIN_UNRELATED * F.col("lines"))).select("template"), "boilerplate")
+    known = stored(_recurring(templates, "template", min_documents=min_documents), "boilerplate")
     return templates.join(known, "template", "left_semi").select("doc", "place", "template")
 
 

@@ -77,6 +77,17 @@ def test_line_templates_tell_copies_from_documents_with_own_text(spark):
     assert dropped == {i: 1 if i < 100 else 8 if i < 200 else 0 for i, _ in rows}
 
 
+def test_line_templates_are_not_outvoted_by_copies_or_repeats(spark):
+    # A made-up notice and footer.
+    notice, footer = f"Licensed {sentence(900, 12)}", f"Read more {sentence(901, 4)}"
+    rows = [(i, f"{sentence(i)}\n{notice}") for i in range(50)]
+    rows += [(1000 + i, f"{sentence(0)}\n{notice}") for i in range(1000)]
+    rows += [(3000 + i, "\n".join(f"{sentence(3000 + 10 * i + j, 9)}\n{footer}" for j in range(6))) for i in range(20)]
+    made = spark.createDataFrame(rows, "doc_id bigint, text string")
+    dropped = {r["doc"]["doc_id"]: r["n_dropped"] for r in line_templates.drop_template_lines(made).collect()}
+    assert dropped == {i: 6 if i >= 3000 else 1 for i, _ in rows}
+
+
 def test_simhash_groups_match_all_pairs(spark, docs):
     rows = docs.select("doc_id", "text").collect()
     prints = [simhash.fingerprint(r["text"] or "") & (1 << 64) - 1 for r in rows]
