@@ -2,12 +2,13 @@
 
 Benchmark items and document passages are compared as TF-IDF vectors in a
 latent space, found by a randomised singular value decomposition of the
-benchmark's passages. Similar passages are then checked word by word: the item's
-words must appear in order (longest common subsequence), and so must the words
-of its answer.
+benchmark's passages. Long items consist of several passages, and each passage is
+compared with windows of about its own length. Similar passages are then checked
+word by word: the item's words must appear in order (longest common subsequence),
+and so must the words of its answer.
 
-The benchmark is taken in blocks of as many items as the latent space has
-dimensions. So the space spans every item of its block, and no item is lost.
+The latent space of a block of items has as many dimensions as the block has
+passages. So the space spans every one of them, and no item is lost.
 """
 
 from __future__ import annotations
@@ -25,13 +26,28 @@ from gatecraft.llm.common import stored, whole_text
 from gatecraft.llm.tokens import in_chunks, word_hashes
 
 RANK = 256
-WINDOW = 32
-STEP = 8
-MIN_COSINE = 0.5
+WINDOWS = (8, 16, 32)
+STEPS = 4
+# Low, as the word check decides: a reworded item may lack its most telling words.
+MIN_COSINE = 0.25
+WINDOWS_AT_ONCE = 1024
 MIN_COMMON = 0.6
 MIN_ANSWER = 0.6
 
 
+@dataclass(frozen=True)
+class Passages:
+    """The passages that are compared with windows of ``width`` words.
+
+    ``peaks`` has the highest weight of each word in any of them.
+    """
+
+    width: int
+    items: np.ndarray
+    vectors: np.ndarray
+    peaks: np.ndarray
+
+
 @dataclass(frozen=True)
 class Block:
     """Items of the benchmark, with all that is needed to search for them."""
@@ -43,7 +59,7 @@ class Block:
     weights: np.ndarray
     other: float
     space: np.ndarray
-    items: np.ndarray
+    passages: list[Passages]
 
 
 def plain(text: str | Column) -> Column:
@@ -122,24 +138,39 @@ def latent_space(passages: DataFrame, width: int, rank: int, seed: int = 0) -> n
     return basis @ vectors[:, ::-1]
 
 
-def _block(docs: DataFrame, text: str, rows: list, rank: int) -> Block:
+def n_passages(n_words: int) -> int:
+    """Into how many passages an item is split."""
+    return -(-n_words // WINDOWS[-1])
+
+
+def _block(docs: DataFrame, text: str, rows: list) -> Block:
     hashes, starts = word_hashes([r["text"] for r in rows])
     words = [hashes[a:b] for a, b in zip(starts, starts[1:])]
     vocabulary = np.unique(hashes)
     seen, n = document_frequencies(docs, text, vocabulary)
     # Squared, so that the many common words don't hide the few telling ones.
     weights = (np.log((n + 1) / (seen + 1)) + 0.1) ** 2
-    vectors = [np.unique(np.searchsorted(vocabulary, w), return_counts=True) for w in words]
+    parts = [(i, part) for i, w in enumerate(words) for part in np.array_split(w, n_passages(len(w)))]
+    vectors = [np.unique(np.searchsorted(vocabulary, part), return_counts=True) for _, part in parts]
     vectors = [(at, count * weights[at]) for at, count in vectors]
     vectors = [(at, value / np.linalg.norm(value)) for at, value in vectors]
     spark = docs.sparkSession
     matrix = spark.createDataFrame(
         [(at.tolist(), value.tolist()) for at, value in vectors], "at array<bigint>, value array<double>").coalesce(4)
-    space = latent_space(matrix, len(vocabulary), min(rank, len(rows)))
-    items = np.stack([value @ space[at] for at, value in vectors])
+    space = latent_space(matrix, len(vocabulary), len(parts))
+    latent = np.stack([value @ space[at] for at, value in vectors])
+    latent = (latent / np.linalg.norm(latent, axis=1, keepdims=True)).astype(np.float32)
+    widths = np.array([next(w for w in WINDOWS if len(part) <= w) for _, part in parts])
+    passages = []
+    for width in np.unique(widths).tolist():
+        own = np.flatnonzero(widths == width)
+        peaks = np.zeros(len(vocabulary))
+        for i in own:
+            at, value = vectors[i]
+            peaks[at] = np.maximum(peaks[at], value)
+        passages.append(Passages(width, np.array([parts[i][0] for i in own]), latent[own], peaks))
     return Block([r["id"] for r in rows], words, [len(r["answer"].split()) for r in rows], vocabulary,
-                 weights, float(np.median(weights)), space.astype(np.float32),
-                 (items / np.linalg.norm(items, axis=1, keepdims=True)).astype(np.float32))
+                 weights, float(np.median(weights)), space.astype(np.float32), passages)
 
 
 def common_words(item: np.ndarray, text: np.ndarray) -> int:
@@ -155,43 +186,61 @@ def common_words(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - free.bit_count()
 
 
-def _matches(hashes: np.ndarray, starts: np.ndarray, block: Block) -> Iterator[tuple]:
-    """(document, item, cosine, common share, answer share) for all items found in the texts."""
-    if not len(hashes):
-        return
-    at, known = _lookup(hashes, block.vocabulary)
-    weight = np.where(known, block.weights[at], block.other)
+def _similar(at: np.ndarray, known: np.ndarray, weight: np.ndarray, starts: np.ndarray, block: Block,
+             passages: Passages) -> Iterator[tuple]:
+    """(document, first word, end, item, cosine) for all windows that are similar to a passage."""
     energy = np.r_[0, np.cumsum(weight ** 2)]
-    inside = np.r_[0, np.cumsum(np.where(known, weight ** 2, 0))]
+    highest = np.r_[0, np.cumsum(np.where(known, weight * passages.peaks[at], 0))]
     sizes = np.diff(starts)
-    # Windows begin every STEP words; the last ones of a text are shorter.
-    counts = -(-np.maximum(sizes - WINDOW, 0) // STEP) + (sizes > 0)
+    width, step = passages.width, passages.width // STEPS
+    # The last window of a text can be shorter.
+    counts = -(-np.maximum(sizes - width, 0) // step) + (sizes > 0)
     doc = np.repeat(np.arange(len(sizes)), counts)
     nth = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
-    low = starts[doc] + nth * STEP
-    high = np.minimum(low + WINDOW, starts[doc + 1])
-    # A passage is at most as similar to an item as its part in the benchmark's words is long.
+    low = starts[doc] + nth * step
+    high = np.minimum(low + width, starts[doc + 1])
     norm = np.sqrt(energy[high] - energy[low])
-    near = np.flatnonzero(np.sqrt(inside[high] - inside[low]) >= MIN_COSINE * norm)
-    done = set()
-    for i in near:
-        a, b = int(low[i]), int(high[i])
-        own = np.flatnonzero(known[a:b]) + a
-        vector = weight[own].astype(np.float32) @ block.space[at[own]]
-        cosine = block.items @ vector / norm[i]
-        for j in np.flatnonzero(cosine >= MIN_COSINE):
-            if (doc[i], j) in done:
+    # No passage is more similar than one that had the highest weight of every word.
+    near = np.flatnonzero(highest[high] - highest[low] >= MIN_COSINE * norm)
+    for first in range(0, len(near), WINDOWS_AT_ONCE):
+        some = near[first:first + WINDOWS_AT_ONCE]
+        places = np.minimum(low[some, None] + np.arange(width), len(at) - 1)
+        inside = known[places] & (low[some, None] + np.arange(width) < high[some, None])
+        # Every window has a known word, as its bound is above zero.
+        begins = np.r_[0, np.cumsum(inside.sum(axis=1))[:-1]]
+        own = places[inside]
+        vectors = np.add.reduceat(weight[own, None].astype(np.float32) * block.space[at[own]], begins)
+        cosines = vectors @ passages.vectors.T / norm[some, None]
+        for i, j in zip(*np.nonzero(cosines >= MIN_COSINE)):
+            w = some[i]
+            yield int(doc[w]), int(low[w]), int(high[w]), int(passages.items[j]), float(cosines[i, j])
+
+
+def _matches(hashes: np.ndarray, starts: np.ndarray, block: Block) -> Iterator[tuple]:
+    """(document, item, cosine, common share, answer share) for all items found in the texts.
+
+    An item that is found several times in a text is reported where it is most similar.
+    """
+    if not len(hashes):
+        return
+    at, known = _lookup(hashes, block.vocabulary)
+    weight = np.where(known, block.weights[at], block.other)
+    best: dict[tuple[int, int], tuple] = {}
+    for passages in block.passages:
+        for doc, a, b, j, cosine in _similar(at, known, weight, starts, block, passages):
+            if (doc, j) in best and best[doc, j][0] >= cosine:
                 continue
             item = block.words[j]
-            region = hashes[max(starts[doc[i]], a - len(item)):min(starts[doc[i] + 1], b + len(item))]
+            region = hashes[max(starts[doc], a - len(item)):min(starts[doc + 1], b + len(item))]
             share = common_words(item, region) / len(item)
             if share < MIN_COMMON:
                 continue
             last = item[len(item) - block.answers[j]:] if block.answers[j] else item
             found = common_words(last, region) / len(last)
             if found >= MIN_ANSWER:
-                done.add((doc[i], j))
-                yield int(doc[i]), int(j), float(cosine[j]), share, found
+                best[doc, j] = cosine, share, found
+    for (doc, j), values in best.items():
+        yield doc, j, *values
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",
@@ -204,7 +253,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str =
     reported as often as they come.
 
     The benchmark is the stated set of queries: its items go to the tasks in
-    blocks of ``rank``, with one pass over the documents for each block.
+    blocks of about ``rank`` passages, with one pass over the documents for each block.
     """
     items = benchmark.select(
         F.col(item_key).alias("id"), plain(item_text).alias("text"),
@@ -233,13 +282,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str =
             F.xxhash64(F.col(key), whole_text(text)).alias("id"), F.col(key).alias("key"),
             plain(text).alias("text")).mapInPandas(run, out)
 
+    size = 0
     for row in items.toLocalIterator():
         rows.append(row)
-        if len(rows) == rank:
-            found.append(search(_block(docs, text, rows, rank)))
-            rows = []
+        size += n_passages(len(row["text"].split()))
+        if size >= rank:
+            found.append(search(_block(docs, text, rows)))
+            rows, size = [], 0
     if rows:
-        found.append(search(_block(docs, text, rows, rank)))
+        found.append(search(_block(docs, text, rows)))
     if not found:
         return docs.sparkSession.createDataFrame([], out)
     return stored(reduce(DataFrame.union, found), "benchmark-leaks")

@@ -129,6 +129,17 @@ def test_decontamination(spark, docs):
     assert decontaminate.clean_documents(all_docs, benchmark.limit(0)).count() == all_docs.count()
 
 
+def test_decontamination_finds_items_of_any_length(spark, docs):
+    # Made-up items, found word for word and with a third of their words replaced.
+    items = [(n, sentence(8000 + n, n)) for n in (6, 8, 12, 20, 60, 200, 300)]
+    reworded = {n: " ".join("other" if i % 3 == 1 else w for i, w in enumerate(t.split())) for n, t in items}
+    rows = [(1000 + n, f"{sentence(1, 90)} {t} {sentence(2, 90)}") for n, t in items]
+    rows += [(2000 + n, f"{sentence(3, 90)} {t} {sentence(4, 90)}") for n, t in reworded.items()]
+    made = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = decontaminate.leaks(made, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r["key"], r["item"]) for r in found) == sorted((k + n, n) for k in (1000, 2000) for n, _ in items)
+
+
 def test_mix_meets_targets(spark, docs):
     assert mixing.targets([10, 100, 100], [5, 2, 1], 210) == pytest.approx([30, 120, 60])
     made = spark.createDataFrame([(i, sentence(i, i % 40), f"s{i % 3}") for i in range(900)], "doc_id bigint, text string, source string")
