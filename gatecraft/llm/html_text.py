@@ -2,7 +2,7 @@
 
 A page is read as a sequence of text blocks. Each block is described by the
 elements around it (their tags and the words of their class and id) and by its
-text. A linear-chain model, trained on labelled pages, decides for the whole
+text. Elements that hold most of the page are told apart from those nearer to it. A linear-chain model, trained on labelled pages, decides for the whole
 sequence at once which blocks are main text.
 """
 
@@ -38,6 +38,9 @@ PIECE = re.compile(
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.I)
 AROUND = frozenset({*(f"in:{t}" for t in AROUND_TAGS), *(f"name:{n}" for n in AROUND_NAMES)})
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# An element is page-wide if it holds this share of the text, with or without the page's headline.
+WIDE_WITH_HEADLINE = 0.5
+WIDE = 0.9
 
 
 @dataclass
@@ -49,10 +52,21 @@ class TextBlock:
     main: bool
 
 
+@dataclass
+class Element:
+    """An element with the features of its tag and names, the size of its text and whether it has a headline."""
+
+    tag: str
+    names: list[str]
+    main: bool
+    size: int = 0
+    headline: bool = False
+
+
 def blocks(page: str) -> list[TextBlock]:
     """The page's text blocks in order, with character references decoded and white space made single."""
-    out: list[TextBlock] = []
-    stack: list[tuple[str, list[str], bool]] = []
+    read: list[tuple[str, set[str], list[Element]]] = []
+    stack: list[Element] = []
     text: list[str] = []
     linked = 0
     in_link = False
@@ -63,13 +77,13 @@ def blocks(page: str) -> list[TextBlock]:
         text.clear()
         if joined:
             n, share = joined.count(" ") + 1, linked / len(joined)
-            found = {f for _, names, _ in stack for f in names}
-            found.add("around" if found & AROUND else "inside")
-            found.add("own:" + (stack[-1][0] if stack else ""))
+            found = {"own:" + (stack[-1].tag if stack else "")}
             found.add("links:" + ("most" if share > 0.6 else "some" if share > 0.1 else "few"))
             found.add("words:" + ("1" if n < 3 else "3" if n < 10 else "10" if n < 30 else "30"))
             found.add("stop" if joined[-1] in ".!?" else "open")
-            out.append(TextBlock(joined, sorted(found), any(m for _, _, m in stack)))
+            for element in stack:
+                element.size += len(joined)
+            read.append((joined, found, stack.copy()))
         linked = 0
 
     at = 0
@@ -86,20 +100,35 @@ def blocks(page: str) -> list[TextBlock]:
             continue
         end()
         if piece[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
             if depth is not None:
                 del stack[depth:]
             continue
         # A paragraph ends where the next block begins.
-        if stack and (stack[-1][0] == "p" or stack[-1][0] in CLOSES.get(tag, ())):
+        if stack and (stack[-1].tag == "p" or stack[-1].tag in CLOSES.get(tag, ())):
             stack.pop()
+        if tag == "h1":
+            for element in stack:
+                element.headline = True
         if tag not in VOID:
             names = [f"in:{tag}"]
             for match in NAMES.finditer(piece[4]):
                 names += [f"name:{w.lower()}" for w in NAME_WORD.findall(match[1] or match[2] or match[3] or "")]
-            stack.append((tag, names, MARK in piece[4]))
+            stack.append(Element(tag, names, MARK in piece[4]))
     text.append(page[at:])
     end()
+    size = sum(len(joined) for joined, _, _ in read)
+    out = []
+    for joined, found, elements in read:
+        near: set[str] = set()
+        for e in elements:
+            if e.size >= (WIDE_WITH_HEADLINE if e.headline else WIDE) * size:
+                found.update(f"page:{name}" for name in e.names)
+            else:
+                near.update(e.names)
+        found |= near
+        found.add("around" if near & AROUND else "inside")
+        out.append(TextBlock(joined, sorted(found), any(e.main for e in elements)))
     return out
 
 

@@ -54,6 +54,14 @@ def _around(rng: Random, name: str) -> str:
     return f'<{tag} {kind}="{name}">{body or _sentence(rng, 9)}</{tag}>'
 
 
+def _wrapped(rng: Random, body: str) -> str:
+    """The body as it is, or in an element that is named like what surrounds an article."""
+    name = rng.choice(AROUND_NAMES)
+    return rng.choice((
+        body, body, f"<form id='{name}'>{body}</form>", f"<div class='has-{name}'>{body}</div>",
+        f"<div class='page with-{name}'>{body}</div>"))
+
+
 def labelled_pages(seed: int = 1) -> Iterator[str]:
     """Pages in which every block of main text has the attribute ``data-main``."""
     rng = Random(seed)
@@ -68,5 +76,7 @@ def labelled_pages(seed: int = 1) -> Iterator[str]:
         blocks.insert(rng.randint(1, len(blocks)), parts.pop())
         blocks.append(parts.pop())
         attribute = f' class="{name}"' if name else ""
-        yield (f"<html><body>{parts[0] if parts else ''}{''.join(parts[1:2])}<{tag}{attribute}>{''.join(blocks)}"
-               f"</{tag}>{''.join(parts[2:])}</body></html>")
+        body = _wrapped(rng, (
+            f"{parts[0] if parts else ''}{''.join(parts[1:2])}<{tag}{attribute}>{''.join(blocks)}"
+            f"</{tag}>{''.join(parts[2:])}"))
+        yield f"<html><body>{body}</body></html>"

@@ -162,6 +162,15 @@ def test_main_text():
             "<div class=advert>Buy it now.</div></article><div id='comments'><p>I like it a lot.</p></div>")
     assert html_text.main_text(page, model) == "Head & line\n\nOne bold text.\n\nTwo."
     assert html_text.main_text("", model) == ""
+    article = "<h1>A headline here</h1><p>Some text with a few more words in it.</p><p>Two sentences. Both are plain.</p>"
+    wanted = "A headline here\n\nSome text with a few more words in it.\n\nTwo sentences. Both are plain."
+    for tag in ("form id=aspnetForm", "div class='has-sidebar'", "div class='page with-header'"):
+        end = f"</{tag.split()[0]}>"
+        bare = article.replace("<p>", "<br><br>").replace("</p>", "")
+        assert html_text.main_text(f"<{tag}>{bare}{end}", model) == wanted.replace(".\n\n", ". ")
+        for inner in (article, f"<div class=content>{article}</div>"):
+            page = f"<{tag}><nav><a href=x>Home</a></nav>{inner}<footer><p>Copyright by us.</p></footer>{end}"
+            assert html_text.main_text(page, model) == wanted
 
 
 def test_archives_round_trip(spark):
