@@ -128,7 +128,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns id, url, record_type, refers_to, stated_digest, stated_bytes,
     payload_bytes and payload_digest; the last two are computed from what was
-    read. Text inside a page that looks like a record is part of that page.
+    read. Text inside a page that looks like a record is part of that page. A
+    page without a key has a record without an id.
     """
     step = len(MAGIC)
     read = stored(_content(_parsed(_chunks(spark, folder))).select(
@@ -152,7 +153,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     placed = stored(placed, "placed-records")
     ends = placed.where("broken = 1")
     if ends.isEmpty():
-        return placed.where("id is not null").select(*FIELDS, "payload_bytes", "payload_digest")
+        return placed.where("record_type is not null").select(*FIELDS, "payload_bytes", "payload_digest")
     links = stored(
         ends.select("file", "segment", (F.col("at") + F.col("length") + step).alias("entry")).join(
             placed.select("file", F.col("at").alias("entry"), F.col("segment").alias("target")),
@@ -160,7 +161,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     reached = stored(_reached(links), "reached-segments")
     entries = reached.select("file", F.col("target").alias("segment"), "entry").union(
         placed.select("file", F.lit(0), F.lit(0)).distinct())
-    good = placed.join(entries, ["file", "segment"]).where("at >= entry and id is not null")
+    good = placed.join(entries, ["file", "segment"]).where("at >= entry and record_type is not null")
     simple = good.where("broken = 0").select(*FIELDS, "payload_bytes", "payload_digest")
     # A record that is longer than its chunk goes on in the chunks before the next record.
     owner = good.where("broken = 1").select("file", "segment", F.col("at").alias("owner"),

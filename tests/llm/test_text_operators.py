@@ -176,16 +176,20 @@ def test_main_text():
 def test_archives_round_trip(spark):
     # The third page is made up to look like records of an archive.
     fake = "a WARC/1.0\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.0\r\n" + "x" * 50
-    pages = [(1, "u", "é" * 600), (2, None, "é" * 600), (3, "u\r\nv", fake), (4, "u", None), (5, "u", "tail")]
+    pages = [(1, "u", "é" * 600), (2, None, "é" * 600), (3, "u\r\nv", fake), (4, "u", None), (5, "u", "tail"),
+             (None, "u", "no key")]
     folder = tempfile.mkdtemp(prefix="gatecraft-warc-") + "/a"
     warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1), folder)
-    found = {int(r["id"]): r for r in warc.read_archives(spark, folder).collect()}
-    assert set(found) == {1, 2, 3, 4, 5}
+    found = {r["id"] and int(r["id"]): r for r in warc.read_archives(spark, folder).collect()}
+    assert set(found) == {1, 2, 3, 4, 5, None}
     for i, _, html in pages:
         data = (html or "").encode()
         assert found[i]["payload_bytes"] == len(data)
         assert found[i]["payload_digest"] == hashlib.sha1(data).hexdigest()
     assert found[1]["record_type"] == "revisit" and found[1]["refers_to"] == "2"
+    plain = tempfile.mkdtemp(prefix="gatecraft-warc-") + "/a"
+    warc.write_archives(spark.createDataFrame([(1, "u", "a"), (None, "u", "b")], "page_id bigint, url string, html string"), plain)
+    assert {r["id"] for r in warc.read_archives(spark, plain).collect()} == {"1", None}
 
 
 def test_rule_ensemble_separates_made_up_junk(spark):
