@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecraft.llm import decontaminate, host_rules, html_text, katz, line_templates, mixing, rule_ensemble, simhash, suffix_index, warc
+from gatecraft.llm import (
+    decontaminate, host_rules, html_text, katz, line_templates, mixing, rule_ensemble, simhash, suffix_index,
+    token_alignment, token_counts, warc)
 from gatecraft.llm.common import documents
 from gatecraft.session import scratch_dir
 
@@ -97,3 +101,33 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = suffix_index.remove_repeats(documents(spark, tables_dir))
     return found.select(F.col("key").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def token_groups(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document.
+
+    ``tokenizers`` is the folder of their files; TOKENIZER_DIR names it otherwise.
+    """
+    pieces = _tokenizer("piece_bpe_32k.model", tokenizers)
+    aligned = token_alignment.align(
+        documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json", tokenizers), pieces)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"), pieces)
+    return rated.select(F.col("key").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        "groups_sha256")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None,
+                    limit: int = 4096) -> DataFrame:
+    """Every document's number of tokens, and whether it has more than ``limit``.
+
+    ``tokenizers`` is the folder of the vocabulary; TOKENIZER_DIR names it otherwise.
+    """
+    counted = documents(spark, tables_dir).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        token_counts.token_count("text", _tokenizer("piece_bpe_32k.model", tokenizers)).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
