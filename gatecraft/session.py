@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,3 +64,14 @@ def output_dir(spark: SparkSession, name: str, output: str | None = None) -> str
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for intermediate tables."""
     return os.path.join(shared_dir(spark), "gatecraft-work", f"{name}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder under the shared folder, deleted at the end with all it holds."""
+    folder = scratch_dir(spark, name)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

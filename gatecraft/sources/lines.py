@@ -216,8 +216,8 @@ def read_text_lines(spark: SparkSession, path: str, file_col: str = "path") -> D
     """Read text files into ``(file, line_no, line)`` rows.
 
     Line numbers need each file read in order, so every file is one task
-    (``wholetext``). This suits result tables and sample sheets; large
-    measurement exports should be ingested into a lines table upstream.
+    (``wholetext``). This suits result tables and sample sheets; for large
+    measurement exports use ``measurement_files.import_measurements``.
     """
     files = spark.read.text(path, wholetext=True)
     pieces = files.select(
