@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
+
 from gatecraft.operators import merge
 
 READINGS = """
@@ -21,16 +24,36 @@ def _rows(df):
 def test_loads_count_once_in_any_order(spark, out_dir):
     readings = spark.sql(READINGS)
     day = {d: readings.where(f"day(loaded_at) = {d}") for d in (1, 2, 3)}
-    merge.merge_count_load(spark, out_dir, day[3])
-    merge.merge_count_load(spark, out_dir, day[1])
-    merge.merge_count_load(spark, out_dir, day[3])
-    # A merge that stopped before its version was complete left only its record.
-    day[2].selectExpr("sample", "loaded_at", "1L as n_rows", "1L as n_valid").write.parquet(
-        merge.version_path(os.path.join(out_dir, merge.MERGED_LOADS), 4))
-    merged = merge.merge_count_load(spark, out_dir, readings)
+    merge.merge_count_loads(spark, out_dir, day[3])
+    merge.merge_count_loads(spark, out_dir, day[1])
+    merge.merge_count_loads(spark, out_dir, day[3])
+    # A merge that stopped half way left the changes of one of its samples.
+    spark.sql("select 'a' as sample, timestamp'2026-01-02' as loaded_at, 1L as n_rows, 0L as n_valid").write.mode(
+        "append").parquet(os.path.join(out_dir, merge.CHANGES))
+    merged = merge.merge_count_loads(spark, out_dir, readings)
     assert _rows(merged) == [("", 1, 0, 3), ("a", 3, 2, 3), ("b", 1, 1, 2)]
 
 
+@pytest.mark.parametrize("merge_loads", [merge.merge_history_loads, merge.merge_sheet_loads])
+def test_sheet_loads_merge_in_any_order(spark, tmp_path, merge_loads):
+    # Made-up listings by day: the third one returns to the content of the first.
+    listed = [("a", 1, "f1", "Ann"), ("a", 2, "f2", None), ("a", 3, "f3", "Ann"), ("a", 4, "f4", "Ann"),
+              ("a", 4, "f4", "Ann"), ("a", 5, "f5", "Bob"), ("a", 5, "f6", "Ann"), ("b", 2, "f2", "Bob"), ("b", 3, "f3", "Bob")]
+    sheet = spark.createDataFrame(
+        [(s, "d", "e", "1", None, "k", "i", names, file, dt.datetime(2026, 1, day)) for s, day, file, names in listed],
+        "sample string, date string, experiment string, day string, subject string, kind string, instrument string, "
+        "researchers string, sheet_file string, listed_at timestamp")
+    whole = merge_loads(spark, f"{tmp_path}/whole", sheet).collect()
+    for order in ([1, 2, 3, 4, 5], [5, 3, 1, 3, 4, 2]):
+        for day in order:
+            merged = merge_loads(spark, f"{tmp_path}/{len(order)}", sheet.where(f"day(listed_at) = {day}"))
+        assert sorted(merged.collect(), key=str) == sorted(whole, key=str)
+    if merge_loads is merge.merge_history_loads:
+        assert sorted((r.sample, r.version, r.researchers, r.valid_from.day, r.valid_to and r.valid_to.day)
+                      for r in whole) == [("a", 1, "Ann", 1, 2), ("a", 2, None, 2, 3), ("a", 3, "Ann", 3, None),
+                                          ("b", 1, "Bob", 2, None)]
+
+
 def test_group_centres_are_broadcast_when_small(spark):
     """A small centre table must not make the points shuffle."""
     from gatecraft.operators import grouped_kmeans as gk
