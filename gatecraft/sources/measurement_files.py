@@ -11,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gatecraft.joins import MAX_SENT_ROWS, small_side
 from gatecraft.session import temporary_dir
 from gatecraft.sources.lines import EXPORT_POSITIONS, classify_export_lines, field
 
-# Up to so many pieces of files, their places are sent to every task; beyond, they are joined by a shuffle.
-MAX_SENT_PIECES = 500_000
-
 READING_TYPES = {"sample": "string", "fsc_a": "bigint", "ssc_a": "bigint",
                  "sca1": "double", "cd11b": "double", "ly6c": "double"}
 
@@ -43,19 +41,17 @@ def parse_pieces(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("kind") == "rejected", F.col("text")).alias("line"))
 
 
-def number_lines(parsed: DataFrame, max_sent_pieces: int = MAX_SENT_PIECES) -> DataFrame:
+def number_lines(parsed: DataFrame, max_sent_pieces: int = MAX_SENT_ROWS) -> DataFrame:
     """``parsed``, a stored table, with ``line_no``: each line's place in its file, from 1."""
     piece = ["file", "piece_start"]
     before = Window.partitionBy("file").orderBy("piece_start").rowsBetween(Window.unboundedPreceding, -1)
     pieces = parsed.groupBy(*piece).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n_lines")).select(
         *piece, (F.coalesce(F.sum("n_lines").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift"))
-    if parsed.select(*piece).distinct().count() <= max_sent_pieces:
-        pieces = F.broadcast(pieces)
-    return parsed.join(pieces, piece).withColumn("line_no", F.col("place") + F.col("shift"))
+    return parsed.join(small_side(pieces, max_sent_pieces), piece).withColumn("line_no", F.col("place") + F.col("shift"))
 
 
 def import_measurements(spark: SparkSession, folder: str, readings: str, quarantine: str,
-                        max_sent_pieces: int = MAX_SENT_PIECES) -> DataFrame:
+                        max_sent_pieces: int = MAX_SENT_ROWS) -> DataFrame:
     """Import all measurement files below ``folder`` into the Parquet table ``readings``.
 
     ``export_file`` is the file's path below the folder, with a slash in front.
