@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatecraft.functions.names import name_pieces
+from gatecraft.functions.names import name_pieces, person_key, spellings
 
 
 def explode_names(df: DataFrame, col: str = "researchers", key: str = "sample",
@@ -82,3 +82,21 @@ def current_rows(sheet: DataFrame, key: str = "sample") -> DataFrame:
         .where(F.col("_rn") == 1)
         .drop("_rn")
     )
+
+
+def directory(sheet: DataFrame, counts: DataFrame, key: str = "sample", value: str = "n_valid") -> DataFrame:
+    """One row per person: the usual spelling, all spellings, the samples and their summed ``value``.
+
+    ``counts`` has one row per ``key``. A sample counts once for each person
+    listed for it; samples without counts add 0. The usual spelling is the one
+    listed on the most samples, the lowest by code point among equals.
+    """
+    listed = sheet.select(key, F.explode(spellings()).alias("spelling")).distinct()
+    people = listed.select("spelling").distinct().withColumn("person", person_key("spelling"))
+    listed = listed.join(people, "spelling")
+    names = listed.groupBy("person", "spelling").agg(F.count(F.lit(1)).alias("n")).groupBy("person").agg(
+        F.min(F.struct(-F.col("n"), "spelling"))["spelling"].alias("researcher"),
+        F.sort_array(F.collect_list("spelling")).alias("spellings"))
+    totals = listed.select("person", key).distinct().join(counts, key, "left").groupBy("person").agg(
+        F.count(F.lit(1)).alias("n_samples"), F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(value))
+    return names.join(totals, "person").select("researcher", "spellings", "n_samples", value)

@@ -31,11 +31,15 @@ def ranking(sheet: DataFrame, readings: DataFrame) -> DataFrame:
 def write_ranking(spark: SparkSession, ranked: DataFrame, path: str) -> DataFrame:
     """Write the ranking as ordered TSV part files and return it in rank order.
 
-    The ranking has one row per researcher, which grows with the number of
-    visiting researchers.
+    It has one row per researcher, which grows with the number of visiting
+    researchers. The returned rows come from a table stored beside the text,
+    as a name may hold line breaks.
     """
-    sinks.write_tsv(ranked, path, ["researcher", "n_valid"], att.ranking_order(), single_file=False)
-    return sinks.read_ranking(spark, path).orderBy(*att.ranking_order())
+    table = f"{path.rstrip('/')}.parquet"
+    sinks.write_table(ranked, table)
+    ordered = spark.read.parquet(table).orderBy(*att.ranking_order())
+    sinks.write_tsv(ordered, path, ["researcher", "n_valid"], att.ranking_order(), single_file=False)
+    return ordered
 
 
 def researcher_ranking(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -113,3 +117,12 @@ def valid_rate_per_instrument(spark: SparkSession, tables_dir: str) -> DataFrame
     return valid_rate_by(tables.readings(spark, tables_dir), sheet, "instrument")
 
 
+
+
+def researcher_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person behind the listed names: spellings, number of samples and their valid readings.
+
+    Names that differ only in case, white space or Unicode form are one person.
+    """
+    counts = gating.count_valid(tables.readings(spark, tables_dir))
+    return att.directory(tables.sample_sheet(spark, tables_dir), counts)

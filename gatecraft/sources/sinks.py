@@ -54,11 +54,3 @@ def read_tsv_lines(spark: SparkSession, path: str) -> DataFrame:
     from gatecraft.sources.lines import read_text_lines
 
     return read_text_lines(spark, path, file_col="path")
-
-
-def read_ranking(spark: SparkSession, path: str) -> DataFrame:
-    """Read back a written ranking as (researcher, n_valid). A name may hold tabs; the count is last."""
-    return spark.read.text(path).where(F.col("value") != "").select(
-        F.regexp_extract("value", r"(?s)^(.*)\t", 1).alias("researcher"),
-        F.regexp_extract("value", r"([^\t]*)$", 1).cast("bigint").alias("n_valid"),
-    )

@@ -83,8 +83,10 @@ def stream_hourly_valid_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many rows of each load came too late for the hourly counts."""
-    return jobs.late_rows(spark, _stream_hours(spark, tables_dir))
+    """Every load's rows, how many came too late, and the lateness that would have kept them all."""
+    run, out, progress = _places(spark, "stream-late-rows")
+    _finish(jobs.stream_late_row_report(_readings(spark, tables_dir, run), out, progress))
+    return jobs.late_row_report(spark, out)
 
 
 def stream_dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,19 +68,30 @@ def test_hourly_counts_leave_out_late_rows(spark, sf001):
     _same(final.collect(), closed.collect())
 
 
+def test_late_row_report_has_every_load(spark, sf001):
+    report = replay.stream_late_row_report(spark, sf001).collect()
+    _same(report, duck(sf001).execute(reference_sql()["stream_late_row_report"]).fetchall())
+    assert all((r.n_late == 0) == (r.needed_hours <= 2) for r in report)
+    assert sum(r.n_late for r in report) == duck(sf001).execute(f"select count(*) from ({LATE}) where late").fetchone()[0]
+
+
 def test_streams_resume_after_a_stop(spark, sf0001):
     readings = tables.readings(spark, sf0001)
     half = readings.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
     run = tempfile.mkdtemp(prefix="gatecraft-restart-")
-    loads, counts, first = (os.path.join(run, n) for n in ("loads", "counts", "deduped"))
+    loads, counts, first, late = (os.path.join(run, n) for n in ("loads", "counts", "deduped", "late"))
     for part in (F.col("loaded_at") <= half, F.col("loaded_at") > half):
         deliver(readings.where(part), F.unix_micros("loaded_at"), loads)
         jobs.stream_valid_counts(
             read_loads(spark, loads, readings.schema, 5), counts, f"{counts}-progress").awaitTermination()
         jobs.stream_dedupe_readings(
             read_loads(spark, loads, readings.schema, 1), first, f"{first}-progress").awaitTermination()
+        jobs.stream_late_row_report(
+            read_loads(spark, loads, readings.schema, 7), late, f"{late}-progress").awaitTermination()
     _same(jobs.valid_counts(spark, counts).collect(), stored.merge_sample_counts(spark, sf0001).collect())
     _same(spark.read.parquet(first).collect(), quality.dedupe_readings(spark, sf0001).collect())
+    _same(jobs.late_row_report(spark, late).collect(),
+          duck(sf0001).execute(reference_sql()["stream_late_row_report"]).fetchall())
     # The table as it was after an earlier load.
     then = readings.where(F.col("loaded_at") <= half).groupBy("sample").count()
     _same(jobs.valid_counts(spark, counts, after=half).select("sample", "n_rows").collect(), then.collect())
