@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,19 +65,19 @@ def rank_researchers(totals: DataFrame, value: str = "n_valid") -> DataFrame:
     return totals.orderBy(*ranking_order(value))
 
 
-def current_rows(sheet: DataFrame, key: str = "sample") -> DataFrame:
+def current_rows(sheet: DataFrame, key: str = "sample", ties: Sequence[str] = ()) -> DataFrame:
     """Each sample's current sheet row.
 
     The current row has the greatest ``listed_at``, then the greatest
-    ``sheet_file``, then the lowest ``researchers`` (NULL lowest); identical
-    repeated rows collapse into one. A ``row_number() = 1`` filter lets Spark
+    ``sheet_file``, then the lowest ``researchers``, then the lowest columns
+    ``ties`` (NULL lowest); identical repeated rows collapse into one. A ``row_number() = 1`` filter lets Spark
     plan a group limit, so each task keeps one row per sample before the
     shuffle.
     """
     order = Window.partitionBy(key).orderBy(
         F.col("listed_at").desc(),
         F.col("sheet_file").desc(),
-        F.col("researchers").asc_nulls_first(),
+        *(F.col(c).asc_nulls_first() for c in ("researchers", *ties)),
     )
     return (
         sheet.withColumn("_rn", F.row_number().over(order))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatecraft.functions.nearest import FEATURES
+from gatecraft.joins import small_side
+from gatecraft.session import ensure_checkpoint_dir, scratch_dir
 
 # Default thinning step of the point plots and size divisor of the centroid plot.
 DEFAULT_SCALE = 25
@@ -35,8 +37,6 @@ def with_position(df: DataFrame, order_by: Sequence[str | Column],
     same partitions. Only one count per partition reaches the driver.
     """
     spark = df.sparkSession
-    from gatecraft.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
@@ -62,6 +62,31 @@ def with_position(df: DataFrame, order_by: Sequence[str | Column],
     )
 
 
+def number_by_file(df: DataFrame, file: str, order_by: Sequence[str]) -> DataFrame:
+    """Number rows 1, 2, … by ``file``, then ``order_by``, without storing or sorting them as a whole.
+
+    The rows of each file are counted first, and files are numbered from these
+    counts. Then every file's rows are ordered by themselves: a file is the
+    export of one measured sample, so it fits in a task.
+    """
+    spark = df.sparkSession
+    with_range = df.groupBy(file).agg(F.count(F.lit(1)).alias("_rows")).repartitionByRange(F.col(file)).withColumn(
+        "_part", F.spark_partition_id())
+    path = scratch_dir(spark, "file-counts")
+    with_range.write.parquet(path)
+    counts = spark.read.parquet(path)
+    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_files = Window.partitionBy("_part").orderBy(file).rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range of files.
+    parts = counts.groupBy("_part").agg(F.sum("_rows").alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(earlier_parts), F.lit(0)).alias("_before"))
+    starts = counts.join(F.broadcast(parts), "_part").select(
+        file, (F.col("_before") + F.coalesce(F.sum("_rows").over(earlier_files), F.lit(0))).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(file).orderBy(*order_by))
+    return df.withColumn("_place", place).join(small_side(starts), file).withColumn(
+        "position", F.col("_before") + F.col("_place")).drop("_before", "_place")
+
+
 def systematic_sample(positioned: DataFrame, step: int = DEFAULT_SCALE,
                       first: bool = False) -> DataFrame:
     """Every ``step``-th row: positions step, 2·step, … (2-D plot) or 1, step + 1, … (3-D plot)."""
@@ -104,6 +129,8 @@ def bernoulli_sample(df: DataFrame, key: Sequence[str], fraction: float = 1.0 /
     """Each row kept with probability ``fraction``, decided by a hash of ``key`` and the seed.
 
     So the sample does not depend on how the rows are partitioned. Rows with
-    equal keys are kept or dropped together.
+    equal keys are copies; they are numbered, and each is drawn on its own.
     """
-    return df.where(F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(1 << 40)) < int(fraction * (1 << 40)))
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    drawn = F.pmod(F.xxhash64(*key, "_copy", F.lit(seed)), F.lit(1 << 40)) < int(fraction * (1 << 40))
+    return df.withColumn("_copy", copy).where(drawn).drop("_copy")

@@ -41,7 +41,7 @@ def labelled_points(spark: SparkSession, tables_dir: str, centres: str = DEFAULT
 
 def _positioned(spark: SparkSession, tables_dir: str, centres: str) -> DataFrame:
     labelled = _labelled(spark, tables_dir, centres)
-    return pd_.with_position(labelled.select("cluster_id", *FEATURES, *POINT_ORDER), POINT_ORDER)
+    return pd_.number_by_file(labelled.select("cluster_id", *FEATURES, *POINT_ORDER), POINT_ORDER[0], POINT_ORDER[1:])
 
 
 def systematic_sample(spark: SparkSession, tables_dir: str, step: int = pd_.DEFAULT_SCALE,

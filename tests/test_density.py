@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from gatecraft.operators import density
+from gatecraft.operators import density, plotdata
 from gatecraft.plans.populations import isolated_points
 from tests.compare import duck, rows_of, same_multiset
 
@@ -54,3 +54,20 @@ def test_isolated_points_of_stored_readings(spark, data_root, scale):
 def test_no_points(spark, tmp_path):
     density.write_isolated_points(spark.createDataFrame([], SCHEMA), str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 0
+
+
+def test_rows_are_numbered_in_file_order(spark):
+    # Made-up lines: repeated rows, files of one to 40 lines and numbers stored out of order.
+    rows = [(f"f{i % 23:02}", i * 37 % 41, "a") for i in range(600)]
+    made = spark.createDataFrame(rows, "file string, line bigint, loaded string").repartition(7)
+    found = plotdata.number_by_file(made, "file", ["line", "loaded"]).select("position", "file", "line", "loaded").collect()
+    assert sorted(tuple(r) for r in found) == [(i, *r) for i, r in enumerate(sorted(rows), 1)]
+    assert plotdata.number_by_file(made.limit(0), "file", ["line"]).count() == 0
+
+
+def test_copies_are_drawn_one_by_one(spark):
+    made = spark.range(400).selectExpr("id div 100 as key")
+    kept = plotdata.bernoulli_sample(made, ["key"], 0.5, seed=1).groupBy("key").count().collect()
+    assert len(kept) == 4 and all(25 < r["count"] < 75 for r in kept)
+    again = plotdata.bernoulli_sample(made.repartition(3), ["key"], 0.5, seed=1).groupBy("key").count().collect()
+    assert sorted(kept) == sorted(again)
