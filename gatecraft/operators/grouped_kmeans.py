@@ -88,12 +88,14 @@ def grouped_summary(points: DataFrame, group: str, start: Sequence[Sequence[floa
     pts = points.select(group, *features).persist(StorageLevel.MEMORY_AND_DISK)
     centres = grouped_kmeans(pts, group, start, rounds, features)
     out = _final_pass(pts, centres, group, features)
-    return out.select(
+    summary = _stored(out.select(
         centres[group],
         centres["position"].cast("int").alias("cluster_id"),
         F.col("size").cast("bigint"),
         *[centres[f] for f in features],
-    )
+    ))
+    pts.unpersist()
+    return summary
 
 
 def grouped_cost(points: DataFrame, group: str, start: Sequence[Sequence[float]],
@@ -107,9 +109,11 @@ def grouped_cost(points: DataFrame, group: str, start: Sequence[Sequence[float]]
     pts = points.select(group, *features).persist(StorageLevel.MEMORY_AND_DISK)
     centres = grouped_kmeans(pts, group, start, rounds, features)
     out = _final_pass(pts, centres, group, features)
-    return out.select(
+    cost = _stored(out.select(
         centres[group],
         centres["position"].cast("int").alias("cluster_id"),
         F.col("size").cast("bigint"),
         F.col("sse").cast("double"),
-    )
+    ))
+    pts.unpersist()
+    return cost

@@ -22,12 +22,12 @@ from gatecraft.plans.common import (
     DEFAULT_ROUNDS,
     DEFAULT_START,
     Saved,
-    cached_points,
+    cached_markers,
     spread,
     start_centres,
 )
 from gatecraft.plans.ranking import ranking
-from gatecraft.plans.trim import refit, store_kept, trim_with
+from gatecraft.plans.trim import kept_points, refit, trim_with
 from gatecraft.operators.attribution import ranking_order
 from gatecraft.session import output_dir
 from gatecraft.sources import lines as ln
@@ -36,7 +36,7 @@ from gatecraft.sources import sinks, tables
 OUTPUTS = ("ranking", "clusters", "trimmed")
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of an output folder numbered from 1 across its part files, in name order.
 
     Each part file is numbered on its own, then shifted by the line counts of
@@ -57,7 +57,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def _read_outputs(spark: SparkSession, out: str) -> DataFrame:
     parts = []
     for name in OUTPUTS:
-        text = _numbered_lines(spark, os.path.join(out, name))
+        text = numbered_lines(spark, os.path.join(out, name))
         parts.append(text.select(F.lit(name).alias("output"), "line_no", "line"))
     result = parts[0]
     for p in parts[1:]:
@@ -73,9 +73,8 @@ def _clusters_and_trim(spark: SparkSession, pts: DataFrame, start: list, out: st
     saved = Saved.from_table(read_summary(spark, clusters_path))
     trimmed_rows: list[tuple] = []
     if saved.centres:
-        kept = store_kept(spark, trim_with(pts, saved, keep))
-        trimmed_rows = refit(spark, kept, start, rounds)
-        kept.unpersist()
+        with kept_points(spark, trim_with(pts, saved, keep)) as kept:
+            trimmed_rows = refit(spark, kept, start, rounds)
     write_summary(spark, km.summary_frame(spark, trimmed_rows), os.path.join(out, "trimmed"))
 
 
@@ -88,7 +87,7 @@ def full_analysis(spark: SparkSession, tables_dir: str, start: str = DEFAULT_STA
     ranked = ranking(tables.sample_sheet(spark, tables_dir), readings)
     sinks.write_tsv(ranked, os.path.join(out, "ranking"), ["researcher", "n_valid"], ranking_order(),
                     single_file=False)
-    pts = cached_points(spark, tables_dir)
+    pts = cached_markers(spark, tables_dir)
     _clusters_and_trim(spark, pts, start_centres(spark, tables_dir, start), out, rounds, keep)
     pts.unpersist()
     return _read_outputs(spark, out)
@@ -107,7 +106,7 @@ def full_analysis_from_files(spark: SparkSession, tables_dir: str, start: str =
     sinks.write_tsv(ranked, os.path.join(out, "ranking"), ["researcher", "n_valid"], ranking_order(),
                     single_file=False)
     readings = ln.scan_measurements(export)
-    pts = km.persist_points(spread(select_markers(readings, keep=("sample", "export_file", "line_no"))))
+    pts = km.persist_points(spread(select_markers(readings, keep=())))
     _clusters_and_trim(spark, pts, start_centres(spark, tables_dir, start), out, rounds, keep)
     pts.unpersist()
     return _read_outputs(spark, out)

@@ -6,8 +6,6 @@ intermediate result or to reuse it in another job.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ from gatecraft.plans.common import (
     points,
     start_centres,
 )
+from gatecraft.plans.full import numbered_lines
 from gatecraft.session import output_dir
 from gatecraft.sources import lines as ln
 from gatecraft.sources import sinks, tables
@@ -95,16 +94,12 @@ def attach_trim_quota(spark: SparkSession, tables_dir: str, saved: str = DEFAULT
     return scored.join(F.broadcast(quotas), "cluster_id")
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return ln.read_text_lines(spark, path).select("line_no", "line")
-
-
 def sink_ranking(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write the ranking as one headerless TSV file; return its numbered lines."""
+    """Write the ranking as ordered, headerless TSV part files; return its numbered lines."""
     path = output_dir(spark, "sink_ranking", output)
     sinks.write_tsv(total_per_researcher(spark, tables_dir), path, ["researcher", "n_valid"],
-                    att.ranking_order())
-    return _lines(spark, path)
+                    att.ranking_order(), single_file=False)
+    return numbered_lines(spark, path)
 
 
 def sink_cluster_table(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
@@ -115,4 +110,4 @@ def sink_cluster_table(spark: SparkSession, tables_dir: str, start: str = DEFAUL
     summary = fit_summary(spark, pts, start_centres(spark, tables_dir, start), rounds)
     pts.unpersist()
     sinks.write_tsv(summary, path, SUMMARY_COLUMNS, [F.col("cluster_id")])
-    return _lines(spark, os.path.join(path))
+    return numbered_lines(spark, path)

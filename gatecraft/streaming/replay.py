@@ -92,14 +92,10 @@ def stream_late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first delivery of each export file line."""
     run, out, progress = _places(spark, "stream-dedupe")
-    loads = _readings(spark, tables_dir, run, loads_per_batch=1)
     # The number of state partitions is fixed when a query first starts; one per core suits single loads.
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
-    try:
-        _finish(jobs.stream_dedupe_readings(loads, out, progress))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    _finish(jobs.stream_dedupe_readings(_readings(own, tables_dir, run, loads_per_batch=1), out, progress))
     return spark.read.parquet(out)
 
 

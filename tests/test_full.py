@@ -43,5 +43,5 @@ def test_line_numbers_run_across_part_files(spark, out_dir):
     df.repartitionByRange(3, F.col("value").cast("int")).sortWithinPartitions(
         F.col("value").cast("int")).write.text(path)
     assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 3
-    lines = full._numbered_lines(spark, path).collect()
+    lines = full.numbered_lines(spark, path).collect()
     assert sorted((r.line_no, int(r.line)) for r in lines) == [(i, i) for i in range(1, 101)]
