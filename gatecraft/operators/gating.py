@@ -68,3 +68,10 @@ def select_markers(df: DataFrame, low: int = DEFAULT_LOW, high: int = DEFAULT_HI
     for f in features:
         gated = gated.where(F.col(f).isNotNull())
     return gated.select(*keep, *[F.col(f).cast("double").alias(f) for f in features])
+
+
+def finite_markers(points: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The points whose markers are all finite numbers."""
+    for f in features:
+        points = points.where(~F.isnan(f) & (F.abs(f) < float("inf")))
+    return points

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gatecraft.operators import clustering as km
 from gatecraft.session import scratch_dir
 from gatecraft.sources import tables
-from gatecraft.streaming import jobs
+from gatecraft.streaming import jobs, tracking
 from gatecraft.streaming.loads import LOADS_PER_BATCH, deliver, read_loads
 
 
@@ -71,6 +71,14 @@ def stream_cluster_sizes(spark: SparkSession, tables_dir: str, set_id: str = "un
     return jobs.cluster_sizes(spark, out)
 
 
+def stream_track_centres(spark: SparkSession, tables_dir: str, set_id: str = "unit4") -> DataFrame:
+    """The centres of a saved set after each day, as they follow the arriving points."""
+    run, out, progress = _places(spark, "stream-centres")
+    centres = _saved_centres(spark, tables_dir, set_id)
+    _finish(tracking.stream_track_centres(_readings(spark, tables_dir, run), centres, out, progress))
+    return tracking.tracked_centres(spark, out)
+
+
 def _stream_hours(spark: SparkSession, tables_dir: str) -> str:
     run, out, progress = _places(spark, "stream-hours")
     _finish(jobs.stream_hourly_valid_counts(_readings(spark, tables_dir, run), out, progress))

@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gatecraft.plans import clusters, files, quality, ranking, stored
 from gatecraft.plans.sql import reference_sql
 from gatecraft.sources import tables
-from gatecraft.streaming import jobs, replay
+from gatecraft.streaming import jobs, replay, tracking
 from gatecraft.streaming.loads import deliver, read_loads
 from tests.compare import duck, rows_of, same_multiset
 
@@ -95,3 +96,30 @@ def test_streams_resume_after_a_stop(spark, sf0001):
     # The table as it was after an earlier load.
     then = readings.where(F.col("loaded_at") <= half).groupBy("sample").count()
     _same(jobs.valid_counts(spark, counts, after=half).select("sample", "n_rows").collect(), then.collect())
+
+
+def test_tracked_centres_do_not_depend_on_loads_or_stops(spark, sf0001):
+    con = duck(sf0001)
+    rows = con.execute("""select cast(loaded_at as date), ly6c, cd11b, sca1 from readings
+        where fsc_a between 0 and 150000 and ssc_a between 0 and 150000
+        and isfinite(ly6c) and isfinite(cd11b) and isfinite(sca1)""").fetchall()
+    centres = np.array(con.execute("select ly6c, cd11b, sca1 from centroid_sets where set_id = 'unit4' order by cluster_id").fetchall())
+    weights, expected = np.zeros(len(centres)), []
+    for day in sorted({r[0] for r in rows}):
+        points = np.array([r[1:] for r in rows if r[0] == day])
+        own = ((points[:, None] - centres) ** 2).sum(2).argmin(1)
+        for i in range(len(centres)):
+            n, kept = int((own == i).sum()), 0.9 * weights[i]
+            if n:
+                centres[i] = (kept * centres[i] + points[own == i].sum(0)) / (kept + n)
+            weights[i] = kept + n
+            expected.append((day, i + 1, n, weights[i], *centres[i]))
+    _same(replay.stream_track_centres(spark, sf0001).collect(), expected)
+    readings, run = tables.readings(spark, sf0001), tempfile.mkdtemp(prefix="gatecraft-restart-")
+    start = replay._saved_centres(spark, sf0001, "unit4")
+    half = readings.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    for part in (F.col("loaded_at") <= half, F.col("loaded_at") > half):
+        deliver(readings.where(part), F.unix_micros("loaded_at"), f"{run}/loads")
+        tracking.stream_track_centres(read_loads(spark, f"{run}/loads", readings.schema, 5), start, f"{run}/out",
+                                      f"{run}/progress").awaitTermination()
+    _same(tracking.tracked_centres(spark, f"{run}/out").collect(), expected)
