@@ -19,13 +19,15 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecraft.llm.common import stored, whole_text
 from gatecraft.llm.tokens import in_chunks, word_hashes
 
 RANK = 256
+# Blocks that one pass over the documents searches for. A block takes a few megabytes.
+BLOCKS_AT_ONCE = 16
 WINDOWS = (8, 16, 32)
 STEPS = 4
 # Low, as the word check decides: a reworded item may lack its most telling words.
@@ -143,18 +145,25 @@ def n_passages(n_words: int) -> int:
     return -(-n_words // WINDOWS[-1])
 
 
-def _block(docs: DataFrame, text: str, rows: list) -> Block:
+def _blocks(docs: DataFrame, text: str, parts: list[list]) -> list[Block]:
+    """A block for each part of the items; one pass counts the words of all."""
+    vocabulary = np.unique(word_hashes([r["text"] for rows in parts for r in rows])[0])
+    seen, n = document_frequencies(docs, text, vocabulary)
+    return [_block(docs.sparkSession, rows, vocabulary, seen, n) for rows in parts]
+
+
+def _block(spark: SparkSession, rows: list, known: np.ndarray, frequencies: np.ndarray, n: int) -> Block:
+    """``frequencies`` has the number of documents, of ``n``, with each word of ``known``."""
     hashes, starts = word_hashes([r["text"] for r in rows])
     words = [hashes[a:b] for a, b in zip(starts, starts[1:])]
     vocabulary = np.unique(hashes)
-    seen, n = document_frequencies(docs, text, vocabulary)
+    seen = frequencies[np.searchsorted(known, vocabulary)]
     # Squared, so that the many common words don't hide the few telling ones.
     weights = (np.log((n + 1) / (seen + 1)) + 0.1) ** 2
     parts = [(i, part) for i, w in enumerate(words) for part in np.array_split(w, n_passages(len(w)))]
     vectors = [np.unique(np.searchsorted(vocabulary, part), return_counts=True) for _, part in parts]
     vectors = [(at, count * weights[at]) for at, count in vectors]
     vectors = [(at, value / np.linalg.norm(value)) for at, value in vectors]
-    spark = docs.sparkSession
     matrix = spark.createDataFrame(
         [(at.tolist(), value.tolist()) for at, value in vectors], "at array<bigint>, value array<double>").coalesce(4)
     space = latent_space(matrix, len(vocabulary), len(parts))
@@ -253,7 +262,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str =
     reported as often as they come.
 
     The benchmark is the stated set of queries: its items go to the tasks in
-    blocks of about ``rank`` passages, with one pass over the documents for each block.
+    blocks of about ``rank`` passages. One pass over the documents counts the
+    words of several blocks, and another one searches for them.
     """
     items = benchmark.select(
         F.col(item_key).alias("id"), plain(item_text).alias("text"),
@@ -262,19 +272,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str =
     kinds = dict(schema.dtypes) | dict(items.select(F.col("id").alias("item")).dtypes)
     out = (f"id bigint, key {kinds['key']}, item {kinds['item']}, cosine double, common double,"
            " answer double")
-    found = []
-    rows: list = []
 
-    def search(block: Block) -> DataFrame:
+    def search(blocks: list[Block]) -> DataFrame:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 texts = batch["text"].tolist()
                 for part in in_chunks(texts):
-                    hits = list(_matches(*word_hashes(texts[part]), block))
+                    hashed = word_hashes(texts[part])
+                    hits = [(doc, block.ids[item], *values) for block in blocks
+                            for doc, item, *values in _matches(*hashed, block)]
                     at = [part.start + h[0] for h in hits]
                     yield pd.DataFrame({
                         "id": batch["id"].iloc[at].tolist(), "key": batch["key"].iloc[at].tolist(),
-                        "item": [block.ids[h[1]] for h in hits],
+                        "item": [h[1] for h in hits],
                         "cosine": [h[2] for h in hits], "common": [h[3] for h in hits],
                         "answer": [h[4] for h in hits]})
 
@@ -282,15 +292,20 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str =
             F.xxhash64(F.col(key), whole_text(text)).alias("id"), F.col(key).alias("key"),
             plain(text).alias("text")).mapInPandas(run, out)
 
+    found: list[DataFrame] = []
+    parts: list[list] = [[]]
     size = 0
     for row in items.toLocalIterator():
-        rows.append(row)
-        size += n_passages(len(row["text"].split()))
         if size >= rank:
-            found.append(search(_block(docs, text, rows)))
-            rows, size = [], 0
-    if rows:
-        found.append(search(_block(docs, text, rows)))
+            if len(parts) == BLOCKS_AT_ONCE:
+                found.append(search(_blocks(docs, text, parts)))
+                parts = []
+            parts.append([])
+            size = 0
+        parts[-1].append(row)
+        size += n_passages(len(row["text"].split()))
+    if parts[-1]:
+        found.append(search(_blocks(docs, text, parts)))
     if not found:
         return docs.sparkSession.createDataFrame([], out)
     return stored(reduce(DataFrame.union, found), "benchmark-leaks")
