@@ -1,19 +1,24 @@
 """Remove passages that an earlier document holds already, with a family of suffix arrays.
 
-Documents come in batches. Each batch gets a suffix array: places in its texts,
-sorted by what follows them. It is scanned against the arrays of all earlier
-batches for long common strings, and then joins them. Arrays of equal size are
-merged, so there are only as many as the number of batches has binary digits.
-
-The arrays hold a sample of all places. Of the places in a string of the
-matched length, the one whose next bytes have the smallest hash is chosen. So
+The arrays hold a sample of all places in the texts. Of the places in a string of
+the matched length, the one whose next bytes have the smallest hash is chosen. So
 two equal strings have the same place chosen, and meet in the array. Each place
-is kept with the bytes of all strings that chose it. The arrays are sorted by
-the hash of the next bytes, so that they spread evenly over the tasks.
+stands for the stretch of all strings that chose it.
+
+1. Every task sends hashes of its places and stretches, packed by range of hash.
+   A range tells which stretches a smaller document has as a whole, and which
+   only share their place with another document.
+2. Only the latter have their text put into suffix arrays. Documents come in
+   batches. The array of a batch is scanned against those of earlier batches for
+   long common strings, and then joins them. Arrays of equal size are merged, so
+   there are only as many as the number of batches has binary digits.
+
+Stretches are compared by at least 64 bits of hash, and by more the larger the input.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -21,16 +26,30 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from gatecraft.llm.common import stored, whole_text
 from gatecraft.llm.tokens import in_chunks, mixed, prefix_sums
+from gatecraft.session import temporary_dir
 
 MATCH = 50
 # Bytes that are hashed to choose a place.
 SEED = 20
-CHUNK = 1 << 22
+# Bytes of text whose hashes fit in a processor's cache, and that a task compares at once.
+CACHED, CHUNK = 1 << 17, 1 << 23
+# Bytes of text whose places one range of hashes has.
+RANGE_BYTES = 1 << 25
+# Places with more different stretches than this are compared string by string, over all tasks.
+HOT = 100_000
 PLACE_BITS = np.uint64(36)
-ROW = "key bigint, doc bigint, id bigint, at bigint, bytes binary"
+LOW = np.uint64(0xFFFFFFFF)
+HALF = np.uint64(32)
+LAST_KEY = (1 << 63) - 1
+ASKED = "part bigint, id binary, doc binary, n binary, marks binary, spans binary"
+ANSWER = "id bigint, covered binary, contested binary, spans binary"
+PLACE = "key bigint, doc bigint, id bigint, at binary, bytes binary, first bigint, end bigint"
+PLACE_COLUMNS = ["key", "doc", "id", "at", "bytes", "first", "end"]
+SPAN = "id bigint, first bigint, end bigint"
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, size: np.ndarray | int) -> np.ndarray:
@@ -90,47 +109,169 @@ def covered(key: np.ndarray, doc: np.ndarray, size: np.ndarray, data: np.ndarray
     return row[at[new]], offset[at[new]], offset[at[last]] + MATCH
 
 
-def suffix_array(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """The sampled places of all texts, and what copies within one task already show.
+def _places(coded: list[bytes]) -> tuple[np.ndarray, ...]:
+    """The chosen places of all texts: hash, number of the text, first byte and end of the stretch, and its mark.
 
-    Rows without ``key`` are stretches known to be in a smaller document, from
-    ``at`` on; ``doc`` is then their end. So a passage that very many documents
-    share is sent on once by each task.
+    The mark joins half of the place's hash with a hash of the whole stretch.
     """
+    out = []
+    sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+    for part in in_chunks(coded, CACHED):
+        starts = np.r_[0, np.cumsum(sizes[part])]
+        data = np.frombuffer(b"".join(coded[part]), np.uint8)
+        key, first, end = sampled_places(data, starts)
+        whole = _hashes(data, first, end - first) + (end - first).astype(np.uint64)
+        text = np.searchsorted(starts, first, "right") - 1
+        out.append((key, text + part.start, first - starts[text], end - starts[text], key << HALF | whole & LOW))
+    return tuple(map(np.concatenate, zip(*out)))
+
+
+def joined_spans(row_id: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same bytes of every text in as few spans as possible."""
+    if not len(first):
+        return row_id, first, end
+    order = np.lexsort((first, row_id))
+    row_id, first, end = row_id[order], first[order], end[order]
+    # Ends of later texts are raised above those of earlier ones.
+    text = np.cumsum(np.r_[False, row_id[1:] != row_id[:-1]]) * (int(end.max()) + 1)
+    reach = np.maximum.accumulate(end + text)
+    new = np.flatnonzero(np.r_[True, (first + text)[1:] > reach[:-1]])
+    last = np.r_[new[1:], len(first)] - 1
+    return row_id[new], first[new], (reach - text)[last]
+
+
+def _ask(parts: int):
+    """Pack the marks of a task's places by range; what the task's own texts show is told as spans."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
             for part in in_chunks(texts, CHUNK):
-                coded = [t.encode("utf-8", "replace") for t in texts[part]]
-                starts = np.r_[0, np.cumsum([len(c) for c in coded], dtype=np.int64)]
-                joined = b"".join(coded)
-                data = np.frombuffer(joined, np.uint8)
-                keys, first, end = sampled_places(data, starts)
-                if not len(keys):
+                key, text, first, end, mark = _places([t.encode("utf-8", "replace") for t in texts[part]])
+                if not len(key):
                     continue
-                text_of = np.searchsorted(starts, first, "right") - 1
-                doc = batch["doc"].to_numpy()[part][text_of]
-                row_id = batch["id"].to_numpy()[part][text_of]
-                at = first - starts[text_of]
-                whole = _hashes(data, first, end - first) + (end - first).astype(np.uint64)
-                order = np.lexsort((doc, whole))
-                lead = np.r_[True, whole[order][1:] != whole[order][:-1]]
-                least = doc[order][np.flatnonzero(lead)][np.cumsum(lead) - 1]
-                copy = np.zeros(len(doc), bool)
-                copy[order] = doc[order] > least
-                own = np.flatnonzero(~copy)
-                yield pd.DataFrame({"key": keys.view(np.int64)[own], "doc": doc[own], "id": row_id[own],
-                                    "at": at[own], "bytes": [joined[first[i]:end[i]] for i in own]})
-                copy = np.flatnonzero(copy)
-                yield pd.DataFrame({"key": pd.array([None] * len(copy), "Int64"),
-                                    "doc": (at + end - first)[copy], "id": row_id[copy], "at": at[copy],
-                                    "bytes": None})
-
-    last = F.lit((1 << 63) - 1)
-    return docs.select(
-        F.coalesce(F.col(key).cast("bigint"), last).alias("doc"),
-        F.xxhash64(F.col(key), whole_text(text)).alias("id"), whole_text(text).alias("text")
-    ).mapInPandas(run, ROW)
+                doc, row_id = batch["doc"].to_numpy()[part][text], batch["id"].to_numpy()[part][text]
+                where = ((key >> HALF) * np.uint64(parts) >> HALF).astype(np.int64)
+                order = np.lexsort((row_id, doc, mark, where))
+                new = np.r_[True, (np.diff(mark[order]) != 0) | (np.diff(where[order]) != 0)]
+                copied = doc[order] > doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+                copy = order[copied]
+                spans = np.stack(joined_spans(row_id[copy], first[copy], end[copy]), 1)
+                rows = [(int(where[0]), None, None, None, None, spans.tobytes())]
+                # A document asks once for each different stretch.
+                sent = order[~copied & (new | np.r_[True, np.diff(row_id[order]) != 0])]
+                sent = sent[np.lexsort((text[sent], where[sent]))]
+                cuts = np.flatnonzero(np.diff(where[sent])) + 1
+                for at in np.split(sent, cuts):
+                    new = np.flatnonzero(np.r_[True, np.diff(text[at]) != 0])
+                    rows.append((int(where[at[0]]), row_id[at[new]].tobytes(), doc[at[new]].tobytes(),
+                                 np.diff(np.r_[new, len(at)]).astype(np.uint32).tobytes(), mark[at].tobytes(), None))
+                yield pd.DataFrame(rows, columns=["part", "id", "doc", "n", "marks", "spans"])
+    return run
+
+
+def _answer(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each document, its marks in a range that a smaller document has, and those to be compared by text."""
+    out = []
+    told = np.frombuffer(b"".join(rows["spans"].dropna()), np.int64).reshape(-1, 3)
+    if len(told):
+        new = np.flatnonzero(np.diff(told[:, 0]) != 0) + 1
+        out += [(int(x[0, 0]), b"", b"", x[:, 1:].tobytes()) for x in np.split(told, new)]
+    rows = rows[rows["marks"].notna()]
+    n = np.frombuffer(b"".join(rows["n"]), np.uint32)
+    row_id, doc = (np.repeat(np.frombuffer(b"".join(rows[c]), np.int64), n) for c in ("id", "doc"))
+    mark = np.frombuffer(b"".join(rows["marks"]), np.uint64)
+    if len(mark):
+        order = np.lexsort((doc, mark))
+        row_id, doc, mark = row_id[order], doc[order], mark[order]
+        new = np.r_[True, mark[1:] != mark[:-1]]
+        covered = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
+        place = np.r_[True, np.diff(mark >> HALF) != 0]
+        first = np.flatnonzero(place)
+        # Texts are compared where several documents have a place in different stretches.
+        differ = (np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first)) & np.logical_or.reduceat(
+            new & ~place, first)
+        keep = np.flatnonzero(covered | differ[np.cumsum(place) - 1])
+        keep = keep[np.argsort(row_id[keep], kind="stable")]
+        cuts = np.flatnonzero(np.diff(row_id[keep]) != 0) + 1
+        for at in np.split(keep, cuts) if len(keep) else ():
+            out.append((int(row_id[at[0]]), mark[at[covered[at]]].tobytes(), mark[at[~covered[at]]].tobytes(), b""))
+    return pd.DataFrame(out, columns=["id", "covered", "contested", "spans"])
+
+
+def _of_texts(lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The packed 8-byte numbers of every text, with the number of the text."""
+    data = [b"".join(x) for x in lists]
+    return np.frombuffer(b"".join(data), np.uint64), np.repeat(
+        np.arange(len(data)), np.fromiter(map(len, data), np.int64, len(data)) // 8)
+
+
+def _compare_or_cover(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The stretches to compare, with their text, and spans known to be in a smaller document."""
+    for batch in batches:
+        packed = batch["text"].tolist()
+        for part in in_chunks(packed, CHUNK // 4):
+            coded = [zlib.decompress(t) for t in packed[part]]
+            row_ids, docs = batch["id"].to_numpy()[part], batch["doc"].to_numpy()[part]
+            key, text, first, end, mark = _places(coded)
+
+            def among(column: str) -> np.ndarray:
+                marks, of = _of_texts(batch[column].iloc[part])
+                return np.isin(mark ^ mixed(text.astype(np.uint64)), marks ^ mixed(of.astype(np.uint64)))
+
+            covered = among("covered")
+            told, of = _of_texts(batch["spans"].iloc[part])
+            told = told.view(np.int64).reshape(-1, 2)
+            row_id, begin, stop = joined_spans(
+                np.r_[row_ids[text[covered]], row_ids[of[::2]]], np.r_[first[covered], told[:, 0]],
+                np.r_[end[covered], told[:, 1]])
+            yield pd.DataFrame({"id": row_id, "first": begin, "end": stop}).reindex(columns=PLACE_COLUMNS)
+            at = np.flatnonzero(among("contested") & ~covered)
+            at = at[np.lexsort((first[at], mark[at], text[at]))]
+            new = np.flatnonzero(np.r_[True, (np.diff(mark[at]) != 0) | (np.diff(text[at]) != 0)][:len(at)])
+            places, lead = first[at].tobytes(), at[new]
+            yield pd.DataFrame({
+                "key": key[lead].view(np.int64), "doc": docs[text[lead]], "id": row_ids[text[lead]],
+                "at": [places[8 * a:8 * b] for a, b in zip(new, [*new[1:], len(at)])],
+                "bytes": [coded[t][a:b] for t, a, b in zip(text[lead], first[lead], end[lead])],
+            }).reindex(columns=PLACE_COLUMNS)
+
+
+@F.pandas_udf(BinaryType())
+def _packed(texts: pd.Series) -> pd.Series:
+    """Texts in UTF-8, compressed for their way through a shuffle."""
+    return texts.map(lambda t: zlib.compress(t.encode("utf-8", "replace"), 1))
+
+
+def _with_id(docs: DataFrame, text: str, key: str) -> DataFrame:
+    return docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit(LAST_KEY)).alias("doc"), F.col(key).alias("key"),
+                       F.xxhash64(F.col(key), whole_text(text)).alias("id"), whole_text(text).alias("text"))
+
+
+def shared_places(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The places that must be compared by text, and as rows without ``key`` the spans known to be copies.
+
+    ``at`` packs the 8-byte positions in the text at which the stretch ``bytes`` begins.
+    """
+    own = _with_id(docs, text, key)
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    parts = 1 + size // RANGE_BYTES
+    with temporary_dir(docs.sparkSession, "shared-marks") as folder:
+        own.select("doc", "id", "text").mapInPandas(_ask(parts), ASKED).groupBy("part").applyInPandas(
+            _answer, ANSWER).write.parquet(folder)
+        answers = docs.sparkSession.read.schema(ANSWER).parquet(folder).groupBy("id").agg(
+            *(F.collect_list(c).alias(c) for c in ("covered", "contested", "spans")))
+        return stored(own.select("doc", "id", _packed("text").alias("text")).join(answers, "id").mapInPandas(
+            _compare_or_cover, PLACE), "shared-places")
+
+
+def _at_places(rows: pd.DataFrame, row: np.ndarray, first: np.ndarray, end: np.ndarray) -> pd.DataFrame:
+    """Spans within stretches as spans of the texts, at every position of the stretch."""
+    at = rows["at"].to_numpy()[row]
+    n = np.fromiter(map(len, at), np.int64, len(at)) // 8
+    start = np.frombuffer(b"".join(at), np.int64)
+    spans = joined_spans(np.repeat(rows["id"].to_numpy(np.int64)[row], n), start + np.repeat(first, n),
+                         start + np.repeat(end, n))
+    return pd.DataFrame(dict(zip(("id", "first", "end"), spans)))
 
 
 def _scan(places: DataFrame) -> DataFrame:
@@ -144,63 +285,81 @@ def _scan(places: DataFrame) -> DataFrame:
             held = batch if held is None else pd.concat([held, batch], ignore_index=True)
             key = held["key"].to_numpy()
             cut = int(np.searchsorted(key, key[-1])) if len(key) else 0
-            yield found(held[:cut])
-            held = held[cut:]
-        if held is not None:
+            if cut:
+                yield found(held[:cut])
+                held = held[cut:]
+        if held is not None and len(held):
             yield found(held)
 
     def found(rows: pd.DataFrame) -> pd.DataFrame:
-        key = rows["key"].to_numpy(np.int64)
-        same = np.r_[False, key[1:] == key[:-1]] if len(key) else np.zeros(0, bool)
-        rows = rows[same | np.r_[same[1:], False]] if len(key) else rows
-        if not len(rows):
-            return pd.DataFrame({"id": [], "first": [], "end": []}, dtype="int64")
         data = rows["bytes"].tolist()
         row, first, end = covered(
             rows["key"].to_numpy(np.int64), rows["doc"].to_numpy(np.int64),
             np.fromiter(map(len, data), np.int64, len(data)), np.frombuffer(b"".join(data), np.uint8))
         keep = rows["fresh"].to_numpy(bool)[row]
-        row, at = row[keep], rows["at"].to_numpy(np.int64)
-        return pd.DataFrame({"id": rows["id"].to_numpy(np.int64)[row], "first": at[row] + first[keep],
-                             "end": at[row] + end[keep]})
+        return _at_places(rows, row[keep], first[keep], end[keep])
 
-    parts = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return places.repartition(parts, "key").sortWithinPartitions("key").mapInPandas(
-        run, "id bigint, first bigint, end bigint")
+    return places.repartition("key").sortWithinPartitions("key").mapInPandas(run, SPAN)
+
+
+def _scan_strings(places: DataFrame) -> DataFrame:
+    """As ``_scan``, but each string finds its smallest document by a grouped minimum over all tasks."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            size = rows["bytes"].map(len).to_numpy(np.int64)
+            count = size - MATCH + 1
+            row = np.repeat(np.arange(len(rows)), count)
+            offset = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            data = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
+            string = _hashes(data, (np.cumsum(size) - size)[row] + offset, MATCH)
+            yield pd.DataFrame({"string": string.view(np.int64), "offset": offset}).join(
+                rows[["doc", "id", "at", "fresh"]].iloc[row].reset_index(drop=True))
+
+    def back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            offset = rows["offset"].to_numpy(np.int64)
+            yield _at_places(rows, np.arange(len(rows)), offset, offset + MATCH)
+
+    strings = places.mapInPandas(
+        run, "string bigint, offset bigint, doc bigint, id bigint, at binary, fresh boolean")
+    least = strings.groupBy("string").agg(F.min("doc").alias("least"))
+    return strings.where("fresh").join(least, "string").where("doc > least").mapInPandas(back, SPAN)
 
 
 class SuffixIndex:
     """The suffix arrays of all batches so far, the largest first."""
 
-    def __init__(self) -> None:
+    def __init__(self, hot: int = HOT) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
+        self.hot = hot
 
-    def add(self, docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-        """Add a batch and find the bytes of its texts that a smaller document holds.
+    def add(self, places: DataFrame) -> DataFrame:
+        """Add a batch of ``shared_places`` and find the bytes that a smaller document holds.
 
-        The keys of a batch must not be smaller than those of earlier ones.
+        The documents of a batch must not be smaller than those of earlier ones.
         Returns ``id`` (hash of key and text), ``first`` and ``end``.
         """
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (n, a), (_, b) = self.levels.pop(), self.levels.pop()
-            self.levels.append((2 * n, stored(a.union(b), "suffix-level")))
-        made = stored(suffix_array(docs, text, key), "suffix-array")
-        fresh = made.where("key is not null")
-        places = reduce(DataFrame.union, (level.withColumn("fresh", F.lit(False)) for _, level in self.levels),
-                        fresh.withColumn("fresh", F.lit(True)))
-        self.levels.append((1, fresh))
-        copies = made.where("key is null").select("id", F.col("at").alias("first"), F.col("doc").alias("end"))
-        return _scan(places).union(copies)
+            merged = a.union(b).repartitionByRange("key").sortWithinPartitions("key")
+            self.levels.append((2 * n, stored(merged, "suffix-level")))
+        rows = reduce(DataFrame.union, (level.withColumn("fresh", F.lit(False)) for _, level in self.levels),
+                      places.withColumn("fresh", F.lit(True)))
+        self.levels.append((1, places))
+        hot = stored(rows.groupBy("key").count().where(F.col("count") > self.hot).select("key"), "hot-places")
+        if hot.isEmpty():
+            return _scan(rows)
+        return _scan(rows.join(hot, "key", "left_anti")).union(_scan_strings(rows.join(hot, "key", "left_semi")))
 
 
 def _without(text: Column, spans: Column) -> Column:
-    """The text's bytes outside of ``spans``, with their number and that of the removed runs."""
+    """The packed text's bytes outside of ``spans``, with their number and that of the removed runs."""
 
     @F.pandas_udf("kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
     def of(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
         out = []
         for t, cut in zip(texts, cuts):
-            data, kept, at, removed, runs = t.encode("utf-8", "replace"), [], 0, 0, 0
+            data, kept, at, removed, runs = zlib.decompress(t), [], 0, 0, 0
             for first, end in sorted((c["first"], c["end"]) for c in cut) if cut is not None else ():
                 if first > at or not runs:
                     kept.append(data[at:first])
@@ -213,25 +372,25 @@ def _without(text: Column, spans: Column) -> Column:
     return of(text, spans)
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", batches: int = 2) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", batches: int = 3,
+                   hot: int = HOT) -> DataFrame:
     """Remove every byte in a string of 50 bytes that also starts in a document with a smaller key.
 
     Returns ``key``, ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and
     ``n_spans``. Matches stay within a text. A null text is empty. Rows with equal keys
-    do not count as earlier than each other; rows without a key come last.
+    do not count as earlier than each other; rows without a key come last. Places with
+    more than ``hot`` different stretches are compared by all tasks together.
     """
-    cuts = [i / batches for i in range(1, batches)]
-    limits = docs.stat.approxQuantile(key, cuts, 0.01) if cuts else []
-    index, found = SuffixIndex(), []
-    position = F.coalesce(reduce(lambda a, b: a + b, (
-        (F.col(key) > x).cast("int") for x in limits), F.lit(0)), F.lit(len(limits)))
+    shared = shared_places(docs, text, key)
+    places = shared.where("key is not null").select("key", "doc", "id", "at", "bytes")
+    limits = places.stat.approxQuantile("doc", [i / batches for i in range(1, batches)], 0.01) if batches > 1 else []
+    position = reduce(lambda a, b: a + b, ((F.col("doc") > x).cast("int") for x in limits), F.lit(0))
+    index, found = SuffixIndex(hot), [shared.where("key is null").select("id", "first", "end")]
     for i in range(len(limits) + 1):
-        found.append(stored(index.add(docs.where(position == i), text, key), "repeats"))
+        found.append(stored(index.add(places.where(position == i)), "repeats"))
     spans = reduce(DataFrame.union, found).groupBy("id").agg(
         F.collect_set(F.struct("first", "end")).alias("spans"))
     return (
-        docs.select(F.col(key).alias("key"), F.xxhash64(F.col(key), whole_text(text)).alias("id"),
-                    whole_text(text).alias("text"))
-        .join(stored(spans, "repeat-spans"), "id", "left")
+        _with_id(docs, text, key).select("key", "id", _packed("text").alias("text"))
+        .join(spans, "id", "left")
         .select("key", _without(F.col("text"), F.col("spans")).alias("found")).select("key", "found.*"))
-

@@ -218,14 +218,19 @@ def test_katz_probabilities_sum_to_one(spark):
 
 
 def test_repeated_passages_match_brute_force(spark, docs):
-    rows = [r for r in docs.select("doc_id", "text").collect() if r["doc_id"] not in (None, 25)]
+    rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]
     rows += [(400, "ü" * 80 + sentence(2)[20:130]), (401, "ü" * 70), (402, sentence(2)[:60] + "--" + sentence(4)[7:90])]
+    # One passage between different neighbours, and long texts of one character.
+    rows += [(410 + i, f"{sentence(60 + i)} {sentence(3)[40:150]} {sentence(90 + i)}") for i in range(12)]
+    rows += [(430, "z" * 30_000), (431, sentence(7) + "z" * 20_000 + sentence(8))]
     made = spark.createDataFrame(rows, "doc_id bigint, text string")
-    for batches in (1, 5):
-        out = {r["key"]: r for r in suffix_index.remove_repeats(made, batches=batches).collect()}
+    for batches, hot in (1, 100_000), (5, 100_000), (3, 4):
+        out = {r["key"]: r for r in suffix_index.remove_repeats(made, batches=batches, hot=hot).collect()}
+        assert len(out) == len(set(k for k, _ in rows))
         for key, text in rows:
             data = (text or "").encode()
-            earlier = {d[i:i + 50] for k, t in rows if k < key for d in [(t or "").encode()] for i in range(len(d) - 49)}
+            earlier = {d[i:i + 50] for k, t in rows if k is not None and (key is None or k < key)
+                       for d in [(t or "").encode()] for i in range(len(d) - 49)}
             gone = {i + j for i in range(len(data) - 49) if data[i:i + 50] in earlier for j in range(50)}
             assert out[key]["kept"] == bytes(b for i, b in enumerate(data) if i not in gone)
             assert (out[key]["n_removed"], out[key]["n_spans"]) == (len(gone), sum(i - 1 not in gone for i in gone))
