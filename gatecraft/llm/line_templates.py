@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatecraft.llm.common import BLANKS, let, stored, whole_text, words
+from gatecraft.llm.common import BLANK_RUN, BLANKS, let, stored, whole_text
 
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 10
@@ -31,16 +31,20 @@ CHANGED = 0.125
 
 
 def _lines(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """Each line that has words: document, place, words and leaf."""
+    """Each line that has words: document, place, trimmed line and leaf.
+
+    Every step names what the next one uses more than once, so that Spark
+    computes it once. Numbers are always variable fields.
+    """
     body = whole_text(text)
-    lines = docs.select(F.xxhash64(F.col(key), body).alias("doc"), body.alias("body")).select(
-        "doc", F.posexplode(F.split("body", "\n")).alias("place", "line"))
-    # Numbers are always variable fields.
-    parsed = let(words(F.regexp_replace("line", "[0-9]+", "0")), lambda w: F.struct(
-        w.alias("words"),
-        F.xxhash64(F.size(w), F.slice(w, 1, LEADING_WORDS)).alias("leaf")))
-    return lines.where(F.col("line").rlike(HAS_WORDS)).select(
-        "doc", "place", parsed.alias("parsed")).select("doc", "place", "parsed.words", "parsed.leaf")
+    lines = docs.select(
+        F.xxhash64(F.col(key), body).alias("doc"), F.regexp_replace(body, "[0-9]+", "0").alias("body")
+    ).select("doc", F.posexplode(F.split("body", "\n")).alias("place", "line"))
+    return (
+        lines.select("doc", "place", F.btrim("line", F.lit(BLANKS)).alias("line")).where("line != ''")
+        .select("doc", "place", "line", F.split("line", BLANK_RUN).alias("words"))
+        .select("doc", "place", "line", F.xxhash64(
+            F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf")))
 
 
 def _origins(docs: DataFrame, text: str, key: str) -> DataFrame:
@@ -84,7 +88,7 @@ def template_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",
     leaves = stored(_recurring(lines, "leaf", source="doc", min_documents=min_documents), "leaves")
     origins = _origins(docs, text, key)
     shared = lines.join(leaves, "leaf", "left_semi").join(origins.hint("merge"), "doc").select(
-        "doc", "place", "origin", "leaf", F.posexplode("words").alias("at", "word"))
+        "doc", "place", "origin", "leaf", F.posexplode(F.split("line", BLANK_RUN)).alias("at", "word"))
     shared = stored(shared, "leaf-words")
     fixed = stored(_recurring(shared, "leaf", "at", "word", min_documents=min_documents)
                    .select("leaf", "at", "word", F.lit(True).alias("fixed")), "fixed-words")
