@@ -23,7 +23,7 @@ def _powers(n: int) -> list[np.ndarray]:
     if not _known_powers or len(_known_powers[0]) < n:
         _known_powers.clear()
         for base in (_FACTOR, pow(_FACTOR, -1, 1 << 64)):
-            powers = np.full(n + n // 4, base, np.uint64)
+            powers = np.full(n + n // 4 + 1, base, np.uint64)
             powers[0] = 1
             _known_powers.append(np.multiply.accumulate(powers))
     return [p[:n] for p in _known_powers]

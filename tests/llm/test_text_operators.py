@@ -236,6 +236,14 @@ def test_repeated_passages_match_brute_force(spark, docs):
             assert (out[key]["n_removed"], out[key]["n_spans"]) == (len(gone), sum(i - 1 not in gone for i in gone))
 
 
+def test_repeated_passages_keep_short_and_empty_texts(spark):
+    made = spark.createDataFrame([(1, "short"), (2, None), (2, ""), (None, "x")], "doc_id bigint, text string")
+    out = [tuple(r) for r in suffix_index.remove_repeats(made).collect()]
+    assert sorted(out, key=str) == sorted(
+        [(1, b"short", 5, 0, 0), (2, b"", 0, 0, 0), (2, b"", 0, 0, 0), (None, b"x", 1, 0, 0)], key=str)
+    assert suffix_index.remove_repeats(made.limit(0)).count() == 0
+
+
 def test_words_are_split_at_plain_blanks_only(spark):
     text = "a b c\x0bd\x1ce\n"
     row = spark.createDataFrame([(text,)], "text string").select(host_rules.words("text").alias("w")).first()
