@@ -16,15 +16,14 @@ from gatecraft.operators import clustering as km
 from gatecraft.session import scratch_dir
 from gatecraft.sources import tables
 from gatecraft.streaming import jobs, tracking
-from gatecraft.streaming.loads import LOADS_PER_BATCH, deliver, read_loads
+from gatecraft.streaming.loads import deliver, read_loads
 
 
-def _readings(spark: SparkSession, tables_dir: str, run: str,
-              loads_per_batch: int = LOADS_PER_BATCH) -> DataFrame:
+def _readings(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
     readings = tables.readings(spark, tables_dir)
     folder = os.path.join(run, "loads")
     deliver(readings, F.unix_micros("loaded_at"), folder)
-    return read_loads(spark, folder, readings.schema, loads_per_batch)
+    return read_loads(spark, folder, readings.schema)
 
 
 def _places(spark: SparkSession, name: str) -> tuple[str, str, str]:
@@ -100,10 +99,7 @@ def stream_late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first delivery of each export file line."""
     run, out, progress = _places(spark, "stream-dedupe")
-    # The number of state partitions is fixed when a query first starts; one per core suits single loads.
-    own = spark.newSession()
-    own.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
-    _finish(jobs.stream_dedupe_readings(_readings(own, tables_dir, run, loads_per_batch=1), out, progress))
+    _finish(jobs.stream_dedupe_readings(_readings(spark, tables_dir, run), out, progress))
     return spark.read.parquet(out)
 
 

@@ -123,3 +123,30 @@ def test_tracked_centres_do_not_depend_on_loads_or_stops(spark, sf0001):
         tracking.stream_track_centres(read_loads(spark, f"{run}/loads", readings.schema, 5), start, f"{run}/out",
                                       f"{run}/progress").awaitTermination()
     _same(tracking.tracked_centres(spark, f"{run}/out").collect(), expected)
+
+
+def test_many_loads_share_files_in_their_order(spark, out_dir):
+    loads = os.path.join(out_dir, "loads")
+    for first in (0, 700):
+        deliver(spark.range(first, first + 700).selectExpr("id % 350 + id div 700 * 1000 as load_no", "id"),
+                F.col("load_no"), loads)
+    times = {f: os.stat(os.path.join(loads, f)).st_mtime_ns for f in os.listdir(loads) if f.startswith("part-")}
+    assert len(times) <= 16
+    delivered = [{r[0] for r in spark.read.parquet(os.path.join(loads, f)).select("load_no").collect()}
+                 for f in sorted(times, key=times.get)]
+    assert sum(map(len, delivered)) == 700
+    assert all(max(a) < min(b) for a, b in zip(delivered, delivered[1:]))
+
+
+def test_first_copies_do_not_depend_on_micro_batches(spark, out_dir):
+    rows = [("a", line, load, f"{line}-{load}") for load in range(9) for line in range(load // 2, load + 20)]
+    made = spark.createDataFrame(rows * 2, "export_file string, line_no bigint, loaded_at bigint, value string").withColumn(
+        "loaded_at", F.timestamp_seconds("loaded_at"))
+    deliver(made, F.unix_micros("loaded_at"), f"{out_dir}/loads", files=9)
+    # The second run has lost its progress and gets every load again.
+    for run, files in enumerate((4, 9)):
+        jobs.stream_dedupe_readings(read_loads(spark, f"{out_dir}/loads", made.schema, files), f"{out_dir}/first",
+                                    f"{out_dir}/progress-{run}").awaitTermination()
+        got = {r.line_no: r.value for r in spark.read.parquet(f"{out_dir}/first").collect()}
+        assert got == {line: f"{line}-{max(0, line - 19)}" for line in range(28)}
+        assert spark.read.parquet(f"{out_dir}/first").count() == 28
