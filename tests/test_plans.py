@@ -55,3 +55,15 @@ def test_round_plan_does_not_grow(spark, sf0001):
     later = km.centroid_means(pts, km.numbered(km.kmeans(pts, start, 3).centres))
     assert len(plan_text(first)) > 0.5 * len(plan_text(later))
     assert len(plan_text(later)) < 2 * len(plan_text(first))
+
+
+def test_points_are_aggregated_once_for_all_fits(spark, sf0001):
+    points = common.points(spark, sf0001, keep=())
+    starts = [common.start_centres(spark, sf0001, name) for name in ("unit4", "unit5", "gap3")]
+    means = km._means_of_fits(points, starts, km.FEATURES)
+    plan = means._jdf.queryExecution().optimizedPlan().toString()
+    # Rows are copied for each fit only above the first aggregation.
+    assert plan.count("Aggregate") == 2 and plan.index("Generate") < plan.rindex("Aggregate")
+    for i, start in enumerate(starts):
+        own = km.centroid_means(points, km.numbered(start)).collect()
+        assert sorted(r[1:] for r in means.where(f"_fit = {i}").collect()) == sorted(tuple(r) for r in own)
