@@ -150,3 +150,18 @@ def test_first_copies_do_not_depend_on_micro_batches(spark, out_dir):
         got = {r.line_no: r.value for r in spark.read.parquet(f"{out_dir}/first").collect()}
         assert got == {line: f"{line}-{max(0, line - 19)}" for line in range(28)}
         assert spark.read.parquet(f"{out_dir}/first").count() == 28
+
+
+def _epochs(folder):
+    return [f for f in os.listdir(folder) if "=" in f]
+
+
+def test_many_export_files_take_few_micro_batches(spark, out_dir):
+    # Measurement lines made up for this test, one to a file.
+    rows = spark.range(300).selectExpr(
+        "concat('/made-up/', id) as export_file", "2L as line_no", "'s,1,2,3,4,5,6,7,8,9,10,11' as line")
+    deliver(rows, F.col("export_file"), f"{out_dir}/loads")
+    jobs.stream_parse_exports(read_loads(spark, f"{out_dir}/loads", rows.schema), f"{out_dir}/out",
+                              f"{out_dir}/progress").awaitTermination()
+    assert len(_epochs(f"{out_dir}/out/readings")) == 1
+    assert spark.read.parquet(f"{out_dir}/out/readings").count() == 300
