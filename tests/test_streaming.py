@@ -165,3 +165,18 @@ def test_many_export_files_take_few_micro_batches(spark, out_dir):
                               f"{out_dir}/progress").awaitTermination()
     assert len(_epochs(f"{out_dir}/out/readings")) == 1
     assert spark.read.parquet(f"{out_dir}/out/readings").count() == 300
+
+
+@pytest.mark.parametrize("name", ["stream_hourly_valid_counts"])
+def test_many_loads_take_few_micro_batches(spark, out_dir, sf0001, name):
+    readings = tables.readings(spark, sf0001)
+    deliver(readings, F.unix_micros("loaded_at"), f"{out_dir}/loads")
+    stream = read_loads(spark, f"{out_dir}/loads", readings.schema, 16)
+    out, progress = f"{out_dir}/out", f"{out_dir}/progress"
+    if name == "stream_track_centres":
+        tracking.stream_track_centres(stream, replay._saved_centres(spark, sf0001, "unit4"), out, progress).awaitTermination()
+    else:
+        getattr(jobs, name)(stream, out, progress).awaitTermination()
+        out = f"{out}/newest"
+    assert readings.select("loaded_at").distinct().count() > 20
+    assert len(_epochs(out)) == 1
