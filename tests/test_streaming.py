@@ -167,7 +167,7 @@ def test_many_export_files_take_few_micro_batches(spark, out_dir):
     assert spark.read.parquet(f"{out_dir}/out/readings").count() == 300
 
 
-@pytest.mark.parametrize("name", ["stream_hourly_valid_counts", "stream_late_row_report"])
+@pytest.mark.parametrize("name", ["stream_hourly_valid_counts", "stream_late_row_report", "stream_track_centres"])
 def test_many_loads_take_few_micro_batches(spark, out_dir, sf0001, name):
     readings = tables.readings(spark, sf0001)
     deliver(readings, F.unix_micros("loaded_at"), f"{out_dir}/loads")
