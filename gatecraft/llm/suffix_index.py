@@ -38,7 +38,7 @@ SEED = 20
 # Bytes of text whose hashes fit in a processor's cache, and that a task compares at once.
 CACHED, CHUNK = 1 << 17, 1 << 23
 # Bytes of text whose places one range of hashes has.
-RANGE_BYTES = 1 << 25
+RANGE_BYTES = 1 << 23
 # Places with more different stretches than this are compared string by string, over all tasks.
 HOT = 100_000
 PLACE_BITS = np.uint64(36)
