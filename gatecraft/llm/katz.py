@@ -2,14 +2,19 @@
 
 Counts are discounted after Good and Turing. What a word's seen successors give
 up goes to its unseen ones, in proportion to their own probability; the backoff
-weights make every distribution sum to exactly 1. The counts live in tables
-that are partitioned by their words, and texts are scored by joining with them.
+weights make every distribution sum to exactly 1.
+
+Word pairs are nearly as many as the words of all texts, so they never travel as
+rows. Texts are kept in blocks, as numbers of the words in the block. A block asks
+once for each of its different words and pairs, by packed hashes, and the ranges of
+hashes answer with packed counts.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,43 +22,142 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecraft.llm.common import stored, whole_text
-from gatecraft.llm.tokens import in_chunks, word_hashes
+from gatecraft.llm.common import free_shuffles, stored, whole_text
+from gatecraft.llm.tokens import in_chunks, mixed, word_hashes
 
 # Counts above this are taken as they are, but for a trifle that keeps some room for unseen words.
 RELIABLE = 5
 TRIFLE = 0.01
 # They stand for the start and the end of a text; no word has these hashes but by a chance of 2^-63.
 START, END = 1, 2
+# Characters whose words are hashed at once.
+HASHED = 1 << 18
+# Characters of text in a block.
+BLOCK_SIZE = 1 << 23
+# Different words or pairs of blocks that one range of hashes has.
+RANGE = 1 << 20
+HALF = np.uint64(32)
+BLOCK = "doc binary, train binary, size binary, tokens binary, words binary"
+ASKED = "pairs boolean, part bigint, block bigint, marks binary, n binary"
+ANSWER = "pairs boolean, part bigint, block bigint, n binary, kinds array<bigint>"
+SCORES = ("n_tokens", "n_known", "base_score", "score")
+SCORED = "doc bigint, n_tokens bigint, n_known bigint, base_score double, score double, h bigint, n bigint"
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    return zlib.compress(numbers.astype(np.int64).tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.int64)
+
+
+def _packed_hashes(ordered: np.ndarray) -> bytes:
+    """The steps between hashes, first all their lowest bytes and so on: the highest are zero and compress well."""
+    return np.diff(ordered, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked_hashes(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64)
+    return np.cumsum(steps.ravel(), dtype=np.uint64)
 
 
 def pairs(docs: DataFrame, text: str, key: str, train: Column) -> DataFrame:
-    """Each text's distinct word pairs: doc (hash of key and text), train, h (the word before), w and n.
+    """The texts in blocks, which hold their word pairs.
 
-    Every text begins with ``START`` and ends with ``END``.
+    ``words`` are the hashes of a block's different words, and ``tokens`` the places of
+    all its words in that list. ``doc`` (hash of key and text), ``train`` and ``size`` have
+    an entry for each text. Every text begins with ``START``, which is not repeated, and
+    ends with ``END``.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
-            for part in in_chunks(texts):
-                hashes, starts = word_hashes(texts[part])
-                count = len(starts) - 1
-                word = np.insert(hashes.view(np.int64), starts[1:], END)
-                before = np.insert(hashes.view(np.int64), starts[:-1], START)
-                place = np.repeat(np.arange(count), np.diff(starts) + 1)
-                order = np.lexsort((before, word, place))
-                word, before, place = word[order], before[order], place[order]
-                new = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (before[1:] != before[:-1])
-                                           | (place[1:] != place[:-1])])
-                at = place[new]
+            for part in in_chunks(texts, BLOCK_SIZE):
+                own = texts[part]
+                hashes, starts = zip(*(word_hashes(own[p]) for p in in_chunks(own, HASHED)))
+                size = np.concatenate([np.diff(s) for s in starts])
+                tokens = np.insert(np.concatenate(hashes), np.cumsum(size), END)
+                words, tokens = np.unique(np.r_[np.uint64(START), tokens], return_inverse=True)
                 yield pd.DataFrame({
-                    "doc": batch["doc"].to_numpy()[part][at], "train": batch["train"].to_numpy()[part][at],
-                    "h": before[new], "w": word[new], "n": np.diff(np.r_[new, len(word)])})
+                    "doc": [batch["doc"].to_numpy(np.int64)[part].tobytes()],
+                    "train": [batch["train"].to_numpy(bool)[part].tobytes()], "size": [(size + 1).tobytes()],
+                    "tokens": [zlib.compress(tokens.astype(np.uint32).tobytes(), 1)], "words": [_packed_hashes(words)]})
 
-    return docs.select(
+    blocks = docs.select(
         F.xxhash64(F.col(key), whole_text(text)).alias("doc"), train.alias("train"),
-        whole_text(text).alias("text")
-    ).mapInPandas(run, "doc bigint, train boolean, h bigint, w bigint, n bigint")
+        whole_text(text).alias("text")).mapInPandas(run, BLOCK)
+    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+
+
+class _Pairs:
+    """The different word pairs of a block in the order of their hashes.
+
+    ``h`` and ``w`` are places in the block's ``words``; ``word`` and ``pair`` tell
+    the word and the pair at every place of the texts. ``n_word`` and ``n`` are the
+    counts in all training texts, if the row has the answers.
+    """
+
+    def __init__(self, row: tuple) -> None:
+        numbers = np.frombuffer(zlib.decompress(row.tokens), np.uint32).astype(np.int64)
+        self.words = _unpacked_hashes(row.words)
+        self.size = np.frombuffer(row.size, np.int64)
+        self.starts = np.cumsum(self.size) - self.size
+        self.word = numbers[1:]
+        before = numbers[:-1].copy()
+        before[self.starts] = numbers[0]
+        different, pair = np.unique(before * len(self.words) + self.word, return_inverse=True)
+        h, w = np.divmod(different, len(self.words))
+        mark = mixed(mixed(self.words[h]) + self.words[w])
+        order = np.argsort(mark)
+        self.h, self.w, self.mark = h[order], w[order], mark[order]
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        self.pair = place[pair]
+        if hasattr(row, "answers"):
+            # Answers about words come before those about pairs.
+            n, first = np.divmod(np.concatenate([_unpacked(x) for x in row.answers]), 2)
+            self.n_word, self.n = np.split(n, [len(self.words)])
+            # Each word and pair is told by one block.
+            self.own_words, self.own_pairs = (
+                np.flatnonzero(x) for x in np.split((n > 0) & (first > 0), [len(self.words)]))
+
+
+def _ask(parts: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Send each block's words and pairs to their range of hashes, with their counts in its training texts."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in (row for batch in batches for row in batch.itertuples()):
+            found = _Pairs(row)
+            train = np.repeat(np.frombuffer(row.train, bool), found.size)
+            for pairs, mark, at in (False, found.words, found.word), (True, found.mark, found.pair):
+                n = np.bincount(at[train], minlength=len(mark))
+                part = ((mark >> HALF) * np.uint64(parts) >> HALF).astype(np.int64)
+                cuts = np.flatnonzero(np.diff(part)) + 1
+                yield pd.DataFrame({
+                    "pairs": pairs, "part": part[np.r_[0, cuts]], "block": row.block,
+                    "marks": [_packed_hashes(x) for x in np.split(mark, cuts)], "n": [_packed(x) for x in np.split(n, cuts)]})
+    return run
+
+
+def _answer(rows: pd.DataFrame) -> pd.DataFrame:
+    """The counts of a range's words or pairs in all blocks, for each block in the order it asked.
+
+    They are doubled, and one is added for the first block that asked. ``kinds`` has the
+    sum of all counts, then how many there are of each count up to 6, and of larger ones.
+    """
+    mark = np.concatenate([_unpacked_hashes(x) for x in rows["marks"]])
+    n = np.concatenate([_unpacked(x) for x in rows["n"]])
+    _, first, place = np.unique(mark, return_index=True, return_inverse=True)
+    total = np.zeros(len(first), np.int64)
+    np.add.at(total, place, n)
+    answer = 2 * total[place]
+    answer[first] += 1
+    kinds = np.bincount(np.minimum(total, RELIABLE + 2), minlength=RELIABLE + 3)
+    kinds[0] = total.sum()
+    cuts = np.cumsum(rows["marks"].map(len).to_numpy() // 8)[:-1]
+    return pd.DataFrame({"pairs": rows["pairs"], "part": rows["part"], "block": rows["block"],
+                         "n": [_packed(x) for x in np.split(answer, cuts)],
+                         "kinds": [kinds, *[None] * (len(rows) - 1)]})
 
 
 def discounts(seen: dict[int, int]) -> list[float]:
@@ -73,84 +177,126 @@ def discounts(seen: dict[int, int]) -> list[float]:
     return [r - less for r in range(1, RELIABLE + 1)]
 
 
-def _worth(count: Column, table: list[float]) -> Column:
-    return F.when(count > RELIABLE, count - TRIFLE).otherwise(
-        F.element_at(F.array(*map(F.lit, table)), F.least(count, F.lit(RELIABLE)).cast("int")))
+def _worth(count: np.ndarray, table: list[float]) -> np.ndarray:
+    """What counts of at least 1 are worth after the discount."""
+    return np.where(count > RELIABLE, count - TRIFLE, np.array(table)[np.clip(count, 1, RELIABLE) - 1])
 
 
-def _count_classes(table: DataFrame, count: str) -> dict[int, tuple[int, int]]:
-    """For counts 1 to 6 and, as 7, all larger ones: how many entries there are and their sum."""
-    rows = table.groupBy(F.least(F.col(count), F.lit(RELIABLE + 2)).alias("r")).agg(
-        F.count("*").alias("n"), F.sum(count).alias("total")).collect()
-    return {r["r"]: (r["n"], r["total"]) for r in rows}
+def _each(blocks: DataFrame, run: Callable[[_Pairs, tuple], dict], schema: str) -> DataFrame:
+    """The rows that ``run`` makes of every block."""
+    def all_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                yield pd.DataFrame(run(_Pairs(row), row))
+
+    return blocks.mapInPandas(all_rows, schema)
 
 
 @dataclass(frozen=True)
 class Model:
-    """``words``: w, count, p. ``pairs``: h, w, worth, count (of w). ``backoff``: h, weight, count."""
+    """``words``: w, count, p. ``pairs``: h, w, worth. ``backoff``: h, count, weight.
+
+    ``blocks`` are all texts with the counts of their words and pairs. ``word_worth``
+    and ``pair_worth`` tell what counts 1 to 5 are worth.
+    """
 
     words: DataFrame
     pairs: DataFrame
     backoff: DataFrame
+    blocks: DataFrame
+    word_worth: list[float]
+    pair_worth: list[float]
     tokens: int
     vocabulary: int
     texts: int
     unseen: float
 
 
-def train(grams: DataFrame) -> Model:
-    """Learn from the rows of ``pairs`` that are marked for training."""
-    grams = grams.where("train")
-    counted = stored(grams.groupBy("h", "w").agg(F.sum("n").alias("n")), "pair-counts")
-    words = stored(counted.groupBy("w").agg(F.sum("n").alias("count")), "word-counts")
-    kinds = _count_classes(words, "count")
-    tokens, vocabulary = sum(t for _, t in kinds.values()), sum(n for n, _ in kinds.values())
-    table = discounts({r: n for r, (n, _) in kinds.items()})
-    kept = sum(n * table[r - 1] if r <= RELIABLE else t - TRIFLE * n for r, (n, t) in kinds.items())
+def train(blocks: DataFrame) -> Model:
+    """Learn from the texts of ``pairs`` that are marked for training."""
+    size = blocks.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
+    # A word takes about two bytes in a block.
+    answers = stored(blocks.mapInPandas(_ask(1 + size // (2 * RANGE)), ASKED).groupBy("pairs", "part").applyInPandas(
+        _answer, ANSWER), "counts")
+    free_shuffles(blocks.sparkSession)
+    kinds = {r[0]: [n or 0 for n in r[1:]] for r in answers.groupBy("pairs").agg(
+        *(F.sum(F.col("kinds")[i]) for i in range(RELIABLE + 3))).collect()}
+    tokens, *seen = kinds.get(False, [0] * (RELIABLE + 3))
+    vocabulary = sum(seen)
+    word_worth, pair_worth = (discounts(dict(enumerate(k[1:-1], 1))) for k in (
+        [tokens, *seen], kinds.get(True, [0] * (RELIABLE + 3))))
+    less = sum(n * (r - word_worth[r - 1]) if r <= RELIABLE else n * TRIFLE for r, n in enumerate(seen, 1))
     # As many unseen words are expected as there are words seen once.
-    unseen = (1 - kept / tokens) / max(kinds.get(1, (0, 0))[0], 1) if tokens else 1.0
-    words = words.withColumn("p", _worth(F.col("count"), table) / F.lit(float(max(tokens, 1))))
-    table = discounts({r: n for r, (n, _) in _count_classes(counted, "n").items()})
-    joined = stored(counted.join(words, "w").select(
-        "h", "w", "n", _worth(F.col("n"), table).alias("worth"), "count", "p"), "pair-table")
-    backoff = stored(joined.groupBy("h").agg(
+    unseen = less / tokens / max(seen[0], 1) if tokens else 1.0
+    asked = answers.groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("pairs", "part", "n")))["n"].alias("answers"))
+    # Few blocks for each task, as a task holds all of its own.
+    known = blocks.drop("train").repartition(1 + size // BLOCK_SIZE, "block").join(asked, "block")
+
+    def words(found: _Pairs, _: tuple) -> dict:
+        n = found.n_word[found.own_words]
+        return {"w": found.words[found.own_words].view(np.int64), "count": n, "p": _worth(n, word_worth) / tokens}
+
+    def pairs(found: _Pairs, _: tuple) -> dict:
+        at = found.own_pairs
+        h, w = (found.words[x[at]].view(np.int64) for x in (found.h, found.w))
+        return {"h": h, "w": w, "worth": _worth(found.n[at], pair_worth)}
+
+    def sums(found: _Pairs, _: tuple) -> dict:
+        at = found.own_pairs
+        h, w = found.h[at], found.w[at]
+        first = np.unique(h)
+        values = found.n[at], _worth(found.n[at], pair_worth), _worth(found.n_word[w], word_worth) / tokens
+        return {"h": found.words[first].view(np.int64)} | {
+            name: np.bincount(h, v, len(found.words))[first] for name, v in zip(("n", "worth", "p"), values)}
+
+    backoff = stored(_each(known, sums, "h bigint, n double, worth double, p double").groupBy("h").agg(
         F.sum("n").alias("count"), F.sum("worth").alias("worth"), F.sum("p").alias("p")).select(
-        "h", "count", ((1 - F.col("worth") / F.col("count")) / (1 - F.col("p"))).alias("weight")), "backoff")
+        "h", F.col("count").cast("bigint").alias("count"),
+        ((1 - F.col("worth") / F.col("count")) / (1 - F.col("p"))).alias("weight")), "backoff")
+    free_shuffles(blocks.sparkSession)
     texts = backoff.where(F.col("h") == START).select("count").first()
-    return Model(words, joined.select("h", "w", "worth", "count"), backoff, tokens, vocabulary,
-                 texts[0] if texts else 0, unseen)
+    return Model(_each(known, words, "w bigint, count bigint, p double"),
+                 _each(known, pairs, "h bigint, w bigint, worth double"), backoff, known, word_worth, pair_worth,
+                 tokens, vocabulary, texts[0] if texts else 0, unseen)
 
 
-def score(grams: DataFrame, model: Model) -> DataFrame:
+def score(model: Model) -> DataFrame:
     """Per ``doc``: n_tokens, n_known, base_score and score (log10 probabilities).
 
     The probability of a seen pair is its worth divided by the count of its
     first word. That division is done where the first word is itself scored, so
     only unseen pairs look up the word before.
     """
-    found = grams.join(model.pairs, ["h", "w"], "left")
-    seen = found.where("worth is not null").select(
-        "doc", "w", "n", "count", F.log10("worth").alias("log_p"))
-    missing = (
-        found.where("worth is null").select("doc", "h", "w", "n")
-        .join(model.words, "w", "left")
-        .join(model.backoff.select("h", (F.log10("weight") + F.log10("count")).alias("back")), "h", "left")
-        .select("doc", "w", "n", F.coalesce("count", F.lit(0)).alias("count"), (
-            F.log10(F.coalesce("p", F.lit(model.unseen))) + F.coalesce("back", F.lit(0.0))).alias("log_p")))
-    as_first = F.when((F.col("w") != END) & (F.col("count") > 0), F.log10("count")).otherwise(0.0)
+    word_worth, pair_worth, unseen = model.word_worth, model.pair_worth, model.unseen
+    tokens, one_more = max(model.tokens, 1), math.log10(model.tokens + model.vocabulary + 1)
     start = math.log10(model.texts) if model.texts else 0.0
-    # A text that comes several times has as many ends.
-    return seen.union(missing).groupBy("doc").agg(
-        F.sum(F.when(F.col("w") == END, F.col("n"))).alias("rows"), F.sum("n").alias("tokens"),
-        F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("known"),
-        F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("base"),
-        F.sum(F.col("n") * (F.col("log_p") - as_first)).alias("log_p"),
-    ).select(
-        "doc", (F.col("tokens") / F.col("rows")).cast("bigint").alias("n_tokens"),
-        (F.col("known") / F.col("rows")).cast("bigint").alias("n_known"),
-        ((F.col("base") - F.col("tokens") * math.log10(model.tokens + model.vocabulary + 1))
-         / F.col("rows")).alias("base_score"),
-        (F.col("log_p") / F.col("rows") - start).alias("score"))
+
+    def run(found: _Pairs, row: tuple) -> dict:
+        doc, n, count = np.frombuffer(row.doc, np.int64), found.n, found.n_word
+        p = np.log10(np.where(count > 0, _worth(count, word_worth) / tokens, unseen))
+        log_p = np.where(n > 0, np.log10(_worth(n, pair_worth)), p[found.w])
+        as_first = np.where((count > 0) & (found.words != END), np.log10(np.maximum(count, 1)), 0.0)
+        values = (found.size, np.add.reduceat((count > 0).astype(np.int64)[found.word], found.starts),
+                  np.add.reduceat(np.log10(count + 1)[found.word], found.starts) - found.size * one_more,
+                  np.add.reduceat(log_p[found.pair] - as_first[found.word], found.starts) - start)
+        # Each text's own row, then its words before unseen ones, whose weight is still to be added.
+        followed = (count > 0) | (found.words == START)
+        missing = np.flatnonzero(((n == 0) & followed[found.h])[found.pair])
+        text = np.repeat(np.arange(len(doc)), found.size)[missing]
+        before, times = np.unique(text * len(found.words) + found.h[found.pair[missing]], return_counts=True)
+        text, before = np.divmod(before, len(found.words))
+        return {"doc": np.r_[doc, doc[text]], "h": np.r_[doc, found.words[before].view(np.int64)],
+                "n": np.r_[np.zeros(len(doc), np.int64), times]} | {
+            name: np.r_[v, np.zeros(len(text), v.dtype)] for name, v in zip(SCORES, values)}
+
+    back = model.backoff.select("h", (F.log10("weight") + F.log10("count")).alias("back"))
+    # A text that comes several times has as many rows of its own.
+    rows = F.count_if(F.col("n") == 0)
+    added = F.when(F.col("n") > 0, F.col("n") * F.coalesce("back", F.lit(0.0))).otherwise(F.col("score"))
+    return _each(model.blocks, run, SCORED).join(back, "h", "left").groupBy("doc").agg(
+        *((F.sum(c) / rows).cast("bigint").alias(c) for c in SCORES[:2]),
+        (F.sum("base_score") / rows).alias("base_score"), (F.sum(added) / rows).alias("score"))
 
 
 def score_documents(docs: DataFrame, train_on: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -161,9 +307,8 @@ def score_documents(docs: DataFrame, train_on: Column, text: str = "text", key:
     with one added to every count.
     """
     train_on = F.coalesce(train_on, F.lit(False))
-    grams = pairs(docs, text, key, train_on)
-    model = train(grams)
-    scores = stored(score(grams, model), "text-scores")
+    model = train(pairs(docs, text, key, train_on))
+    scores = stored(score(model), "text-scores")
     return docs.select(F.col(key).alias("key"), train_on.alias("train"),
                        F.xxhash64(F.col(key), whole_text(text)).alias("doc")).join(scores, "doc").select(
         "key", "train", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "n_tokens", "n_known",

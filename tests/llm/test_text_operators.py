@@ -217,6 +217,19 @@ def test_katz_probabilities_sum_to_one(spark):
     assert all(math.isfinite(r["score"]) and r["score"] < 0 for r in scored) and len(scored) == 5
 
 
+def test_word_pairs_are_kept_in_blocks_of_texts(spark):
+    rows = [(i, f"{sentence(i)} {sentence(i % 7)}") for i in range(300)] + [(300, None), (301, "")]
+    made = spark.createDataFrame(rows, "doc_id bigint, text string")
+    # A row for each pair would be 18,000 of them to shuffle.
+    assert katz.pairs(made.coalesce(1), "text", "doc_id", F.lit(True)).count() == 1
+    one, many = ({r["key"]: r for r in katz.score_documents(part, F.col("doc_id") % 3 > 0).collect()}
+                 for part in (made.coalesce(1), made.repartition(5)))
+    assert len(one) == len(many) == len(rows)
+    for key, row in one.items():
+        assert row["n_tokens"] == many[key]["n_tokens"] and row["n_known"] == many[key]["n_known"]
+        assert row["score"] == pytest.approx(many[key]["score"])
+
+
 def test_repeated_passages_match_brute_force(spark, docs):
     rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]
     rows += [(400, "ü" * 80 + sentence(2)[20:130]), (401, "ü" * 70), (402, sentence(2)[:60] + "--" + sentence(4)[7:90])]
