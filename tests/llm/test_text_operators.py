@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gatecraft.llm import (
     decontaminate, host_rules, html_text, katz, line_templates, mixing, rule_ensemble, simhash, suffix_index, warc)
+from gatecraft.llm.common import CLEAN_SHUFFLES, stored
 from gatecraft.llm.labelled_pages import labelled_pages
 
 SCHEMA = "doc_id bigint, text string, source string, n_words int, id string"
@@ -230,6 +231,20 @@ def test_word_pairs_are_kept_in_blocks_of_texts(spark):
         assert row["score"] == pytest.approx(many[key]["score"])
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def kept():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {f for f in (b.name() for b in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+            disk.getAllBlocks())) if f.startswith("shuffle_")}
+
+    before = kept()
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    assert stored(counts, "counts").count() == 7
+    # The count of the stored table has a small shuffle of its own.
+    assert len({f.split("_")[1] for f in kept() - before}) <= 1
+    assert all(spark.conf.get(name, None) is None for name in CLEAN_SHUFFLES)
+
+
 def test_repeated_passages_match_brute_force(spark, docs):
     rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]
     rows += [(400, "ü" * 80 + sentence(2)[20:130]), (401, "ü" * 70), (402, sentence(2)[:60] + "--" + sentence(4)[7:90])]
