@@ -24,19 +24,22 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from gatecraft.llm.common import stored, whole_text
+from gatecraft.llm.common import CLEAN_SHUFFLES, stored, whole_text
 from gatecraft.llm.tokens import in_chunks, mixed, prefix_sums
-from gatecraft.session import temporary_dir
+from gatecraft.session import settings, temporary_dir
 
 MATCH = 50
 # Bytes that are hashed to choose a place.
 SEED = 20
 # Bytes of text whose hashes fit in a processor's cache, and that a task compares at once.
 CACHED, CHUNK = 1 << 17, 1 << 23
+# A task is sent this much text at once; thousands of rows would take several times the memory.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK)}
 # Bytes of text whose places one range of hashes has.
 RANGE_BYTES = 1 << 23
 # Places with more different stretches than this are compared string by string, over all tasks.
@@ -169,13 +172,25 @@ def _ask(parts: int):
     return run
 
 
-def _answer(rows: pd.DataFrame) -> pd.DataFrame:
+def _stretches(numbers: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Consecutive stretches of 8-byte numbers, packed without a Python object for each."""
+    offsets = (8 * np.r_[0, ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(numbers.tobytes())])
+
+
+def _answer(asked: pa.Table) -> pa.Table:
     """For each document, its marks in a range that a smaller document has, and those to be compared by text."""
-    out = []
+    def table(row_id: np.ndarray, *columns: pa.Array) -> pa.Table:
+        return pa.table([pa.array(row_id, pa.int64()), *columns], ["id", "covered", "contested", "spans"])
+
+    def ends(of: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.r_[of[1:] != of[:-1], True][:len(of)]) + 1
+
+    rows = asked.to_pandas()
     told = np.frombuffer(b"".join(rows["spans"].dropna()), np.int64).reshape(-1, 3)
-    if len(told):
-        new = np.flatnonzero(np.diff(told[:, 0]) != 0) + 1
-        out += [(int(x[0, 0]), b"", b"", x[:, 1:].tobytes()) for x in np.split(told, new)]
+    end = ends(told[:, 0])
+    none = _stretches(told[:0], 0 * end)
+    out = [table(told[end - 1, 0], none, none, _stretches(told[:, 1:], 2 * end))]
     rows = rows[rows["marks"].notna()]
     n = np.frombuffer(b"".join(rows["n"]), np.uint32)
     row_id, doc = (np.repeat(np.frombuffer(b"".join(rows[c]), np.int64), n) for c in ("id", "doc"))
@@ -192,10 +207,12 @@ def _answer(rows: pd.DataFrame) -> pd.DataFrame:
             new & ~place, first)
         keep = np.flatnonzero(covered | differ[np.cumsum(place) - 1])
         keep = keep[np.argsort(row_id[keep], kind="stable")]
-        cuts = np.flatnonzero(np.diff(row_id[keep]) != 0) + 1
-        for at in np.split(keep, cuts) if len(keep) else ():
-            out.append((int(row_id[at[0]]), mark[at[covered[at]]].tobytes(), mark[at[~covered[at]]].tobytes(), b""))
-    return pd.DataFrame(out, columns=["id", "covered", "contested", "spans"])
+        row_id, mark, covered = row_id[keep], mark[keep], covered[keep]
+        end = ends(row_id)
+        n_covered = np.cumsum(covered)[end - 1]
+        out.append(table(row_id[end - 1], _stretches(mark[covered], n_covered),
+                         _stretches(mark[~covered], end - n_covered), _stretches(mark[:0], 0 * end)))
+    return pa.concat_tables(out)
 
 
 def _of_texts(lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -255,10 +272,11 @@ def shared_places(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     own = _with_id(docs, text, key)
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     parts = 1 + size // RANGE_BYTES
-    with temporary_dir(docs.sparkSession, "shared-marks") as folder:
-        own.select("doc", "id", "text").mapInPandas(_ask(parts), ASKED).groupBy("part").applyInPandas(
+    spark = docs.sparkSession
+    with temporary_dir(spark, "shared-marks") as folder, settings(spark, SMALL_BATCHES | CLEAN_SHUFFLES):
+        own.select("doc", "id", "text").mapInPandas(_ask(parts), ASKED).groupBy("part").applyInArrow(
             _answer, ANSWER).write.parquet(folder)
-        answers = docs.sparkSession.read.schema(ANSWER).parquet(folder).groupBy("id").agg(
+        answers = spark.read.schema(ANSWER).parquet(folder).groupBy("id").agg(
             *(F.collect_list(c).alias(c) for c in ("covered", "contested", "spans")))
         return stored(own.select("doc", "id", _packed("text").alias("text")).join(answers, "id").mapInPandas(
             _compare_or_cover, PLACE), "shared-places")

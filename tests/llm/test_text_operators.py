@@ -6,8 +6,11 @@ import hashlib
 import math
 import re
 import tempfile
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -264,6 +267,23 @@ def test_repeated_passages_match_brute_force(spark, docs):
             assert (out[key]["n_removed"], out[key]["n_spans"]) == (len(gone), sum(i - 1 not in gone for i in gone))
 
 
+def test_answers_about_passages_take_little_memory():
+    # Marks made up for this test: two documents in each pair share one.
+    n = 100_000
+    ids = np.arange(2 * n)
+    asked = pa.table({"part": [0], "id": [ids.tobytes()], "doc": [ids.tobytes()],
+                      "n": [np.ones(2 * n, np.uint32).tobytes()],
+                      "marks": [np.repeat(np.arange(n, dtype=np.uint64) << np.uint64(32), 2).tobytes()],
+                      "spans": pa.array([None], pa.binary())})
+    tracemalloc.start()
+    answer = suffix_index._answer(asked)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert answer["id"].to_pylist() == list(range(1, 2 * n, 2))
+    assert answer["covered"][3].as_py() == (3 << 32).to_bytes(8, "little")
+    assert peak < 150 * 2 * n
+
+
 def test_repeated_passages_keep_short_and_empty_texts(spark):
     made = spark.createDataFrame([(1, "short"), (2, None), (2, ""), (None, "x")], "doc_id bigint, text string")
     out = [tuple(r) for r in suffix_index.remove_repeats(made).collect()]
