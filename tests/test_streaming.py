@@ -180,3 +180,18 @@ def test_many_loads_take_few_micro_batches(spark, out_dir, sf0001, name):
         out = f"{out}/newest"
     assert readings.select("loaded_at").distinct().count() > 20
     assert len(_epochs(out)) == 1
+
+
+def test_sums_of_a_day_take_one_task(spark, out_dir, sf0001):
+    readings = tables.readings(spark, sf0001)
+    deliver(readings, F.unix_micros("loaded_at"), f"{out_dir}/loads", files=1)
+    query = tracking.stream_track_centres(
+        read_loads(spark, f"{out_dir}/loads", readings.schema), replay._saved_centres(spark, sf0001, "unit4"),
+        f"{out_dir}/out", f"{out_dir}/progress")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {i for job in tracker.getJobIdsForGroup(str(query.runId)) for i in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    # Writing the centres takes as many tasks as there are cores.
+    assert len(tasks) > 50
+    assert sorted(tasks)[len(tasks) * 9 // 10] == 1
