@@ -34,6 +34,8 @@ START, END = 1, 2
 HASHED = 1 << 18
 # Characters of text in a block.
 BLOCK_SIZE = 1 << 23
+# Bytes after which a task is sent no further block at once.
+FEW_BLOCKS = 1 << 20
 # Different words or pairs of blocks that one range of hashes has.
 RANGE = 1 << 20
 HALF = np.uint64(32)
@@ -87,7 +89,7 @@ def pairs(docs: DataFrame, text: str, key: str, train: Column) -> DataFrame:
     blocks = docs.select(
         F.xxhash64(F.col(key), whole_text(text)).alias("doc"), train.alias("train"),
         whole_text(text).alias("text")).mapInPandas(run, BLOCK)
-    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "text-blocks", BLOCK_SIZE)
 
 
 class _Pairs:
@@ -99,24 +101,27 @@ class _Pairs:
     """
 
     def __init__(self, row: tuple) -> None:
-        numbers = np.frombuffer(zlib.decompress(row.tokens), np.uint32).astype(np.int64)
+        numbers = np.frombuffer(zlib.decompress(row.tokens), np.uint32)
         self.words = _unpacked_hashes(row.words)
         self.size = np.frombuffer(row.size, np.int64)
         self.starts = np.cumsum(self.size) - self.size
         self.word = numbers[1:]
-        before = numbers[:-1].copy()
-        before[self.starts] = numbers[0]
-        different, pair = np.unique(before * len(self.words) + self.word, return_inverse=True)
-        h, w = np.divmod(different, len(self.words))
-        mark = mixed(mixed(self.words[h]) + self.words[w])
+        both = numbers[:-1].astype(np.int64)
+        both[self.starts] = numbers[0]
+        both *= len(self.words)
+        both += self.word
+        both, pair = np.unique(both, return_inverse=True)
+        h, w = (x.astype(np.uint32) for x in np.divmod(both, len(self.words)))
+        mark = mixed(mixed(self.words)[h] + self.words[w])
         order = np.argsort(mark)
         self.h, self.w, self.mark = h[order], w[order], mark[order]
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
+        place = np.empty(len(order), np.uint32)
+        place[order] = np.arange(len(order), dtype=np.uint32)
         self.pair = place[pair]
         if hasattr(row, "answers"):
             # Answers about words come before those about pairs.
-            n, first = np.divmod(np.concatenate([_unpacked(x) for x in row.answers]), 2)
+            answers = np.concatenate([_unpacked(x) for x in row.answers])
+            n, first = answers >> 1, answers & 1
             self.n_word, self.n = np.split(n, [len(self.words)])
             # Each word and pair is told by one block.
             self.own_words, self.own_pairs = (
@@ -125,17 +130,21 @@ class _Pairs:
 
 def _ask(parts: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Send each block's words and pairs to their range of hashes, with their counts in its training texts."""
+    def asked(row: tuple) -> Iterator[pd.DataFrame]:
+        found = _Pairs(row)
+        train = np.repeat(np.frombuffer(row.train, bool), found.size)
+        for pairs, mark, at in (False, found.words, found.word), (True, found.mark, found.pair):
+            n = np.bincount(at[train], minlength=len(mark))
+            part = ((mark >> HALF) * np.uint64(parts) >> HALF).astype(np.int64)
+            cuts = np.flatnonzero(np.diff(part)) + 1
+            yield pd.DataFrame({
+                "pairs": pairs, "part": part[np.r_[0, cuts]], "block": row.block,
+                "marks": [_packed_hashes(x) for x in np.split(mark, cuts)], "n": [_packed(x) for x in np.split(n, cuts)]})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for row in (row for batch in batches for row in batch.itertuples()):
-            found = _Pairs(row)
-            train = np.repeat(np.frombuffer(row.train, bool), found.size)
-            for pairs, mark, at in (False, found.words, found.word), (True, found.mark, found.pair):
-                n = np.bincount(at[train], minlength=len(mark))
-                part = ((mark >> HALF) * np.uint64(parts) >> HALF).astype(np.int64)
-                cuts = np.flatnonzero(np.diff(part)) + 1
-                yield pd.DataFrame({
-                    "pairs": pairs, "part": part[np.r_[0, cuts]], "block": row.block,
-                    "marks": [_packed_hashes(x) for x in np.split(mark, cuts)], "n": [_packed(x) for x in np.split(n, cuts)]})
+        for batch in batches:
+            for row in batch.itertuples():
+                yield from asked(row)
     return run
 
 
@@ -217,7 +226,7 @@ def train(blocks: DataFrame) -> Model:
     size = blocks.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
     # A word takes about two bytes in a block.
     answers = stored(blocks.mapInPandas(_ask(1 + size // (2 * RANGE)), ASKED).groupBy("pairs", "part").applyInPandas(
-        _answer, ANSWER), "counts")
+        _answer, ANSWER), "counts", FEW_BLOCKS)
     kinds = {r[0]: [n or 0 for n in r[1:]] for r in answers.groupBy("pairs").agg(
         *(F.sum(F.col("kinds")[i]) for i in range(RELIABLE + 3))).collect()}
     tokens, *seen = kinds.get(False, [0] * (RELIABLE + 3))
@@ -252,7 +261,7 @@ def train(blocks: DataFrame) -> Model:
     backoff = stored(_each(known, sums, "h bigint, n double, worth double, p double").groupBy("h").agg(
         F.sum("n").alias("count"), F.sum("worth").alias("worth"), F.sum("p").alias("p")).select(
         "h", F.col("count").cast("bigint").alias("count"),
-        ((1 - F.col("worth") / F.col("count")) / (1 - F.col("p"))).alias("weight")), "backoff")
+        ((1 - F.col("worth") / F.col("count")) / (1 - F.col("p"))).alias("weight")), "backoff", FEW_BLOCKS)
     texts = backoff.where(F.col("h") == START).select("count").first()
     return Model(_each(known, words, "w bigint, count bigint, p double"),
                  _each(known, pairs, "h bigint, w bigint, worth double"), backoff, known, word_worth, pair_worth,
@@ -306,7 +315,7 @@ def score_documents(docs: DataFrame, train_on: Column, text: str = "text", key:
     """
     train_on = F.coalesce(train_on, F.lit(False))
     model = train(pairs(docs, text, key, train_on))
-    scores = stored(score(model), "text-scores")
+    scores = stored(score(model), "text-scores", FEW_BLOCKS)
     return docs.select(F.col(key).alias("key"), train_on.alias("train"),
                        F.xxhash64(F.col(key), whole_text(text)).alias("doc")).join(scores, "doc").select(
         "key", "train", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "n_tokens", "n_known",

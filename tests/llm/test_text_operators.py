@@ -7,9 +7,11 @@ import math
 import re
 import tempfile
 import tracemalloc
+import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -234,6 +236,22 @@ def test_word_pairs_are_kept_in_blocks_of_texts(spark):
         assert row["score"] == pytest.approx(many[key]["score"])
 
 
+def test_asking_for_counts_takes_little_memory():
+    words, n = np.sort(np.random.default_rng(1).integers(3, 1 << 63, 20_000).astype(np.uint64)), 200_000
+    tokens = np.r_[0, np.random.default_rng(2).integers(0, len(words), n)].astype(np.uint32)
+    blocks = pd.DataFrame([{
+        "block": i, "train": b"\1", "size": np.array([n]).tobytes(), "tokens": zlib.compress(tokens.tobytes(), 1),
+        "words": katz._packed_hashes(words)} for i in range(3)])
+    tracemalloc.start()
+    counts = [sum(np.frombuffer(zlib.decompress(x), np.int64).sum() for x in asked["n"])
+              for asked in katz._ask(4)([blocks])]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts == [n] * 6
+    # A block before is let go before the next is read; with both, a word took 170 bytes.
+    assert peak < 100 * n
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     def kept():
         disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
