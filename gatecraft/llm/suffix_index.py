@@ -5,9 +5,9 @@ the matched length, the one whose next bytes have the smallest hash is chosen. S
 two equal strings have the same place chosen, and meet in the array. Each place
 stands for the stretch of all strings that chose it.
 
-1. Every task sends hashes of its places and stretches, packed by range of hash.
-   A range tells which stretches a smaller document has as a whole, and which
-   only share their place with another document.
+1. Texts are kept in chunks. Every chunk sends hashes of its places and stretches,
+   packed by range of hash. A range tells the chunk which stretches a smaller document
+   has as a whole, and which only share their place with another document.
 2. Only the latter have their text put into suffix arrays. Documents come in
    batches. The array of a batch is scanned against those of earlier batches for
    long common strings, and then joins them. Arrays of equal size are merged, so
@@ -19,7 +19,7 @@ Stretches are compared by at least 64 bits of hash, and by more the larger the i
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -29,17 +29,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from gatecraft.llm.common import CLEAN_SHUFFLES, stored, whole_text
+from gatecraft.llm.common import BATCH_BYTES, CLEAN_SHUFFLES, stored, whole_text
 from gatecraft.llm.tokens import in_chunks, mixed, prefix_sums
 from gatecraft.session import settings, temporary_dir
 
 MATCH = 50
 # Bytes that are hashed to choose a place.
 SEED = 20
-# Bytes of text whose hashes fit in a processor's cache, and that a task compares at once.
+# Bytes of text whose hashes fit in a processor's cache, and that a chunk has.
 CACHED, CHUNK = 1 << 17, 1 << 23
-# A task is sent this much text at once; thousands of rows would take several times the memory.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK)}
+# Bytes after which a task is sent no further chunk at once.
+FEW_CHUNKS = 1 << 20
 # Bytes of text whose places one range of hashes has.
 RANGE_BYTES = 1 << 23
 # Places with more different stretches than this are compared string by string, over all tasks.
@@ -48,8 +48,9 @@ PLACE_BITS = np.uint64(36)
 LOW = np.uint64(0xFFFFFFFF)
 HALF = np.uint64(32)
 LAST_KEY = (1 << 63) - 1
-ASKED = "part bigint, id binary, doc binary, n binary, marks binary, spans binary"
-ANSWER = "id bigint, covered binary, contested binary, spans binary"
+TEXTS = "doc binary, id binary, size binary, texts binary"
+ASKED = "part bigint, id binary, doc binary, n binary, marks binary"
+ANSWER = "id bigint, covered binary, contested binary"
 PLACE = "key bigint, doc bigint, id bigint, at binary, bytes binary, first bigint, end bigint"
 PLACE_COLUMNS = ["key", "doc", "id", "at", "bytes", "first", "end"]
 SPAN = "id bigint, first bigint, end bigint"
@@ -143,32 +144,58 @@ def joined_spans(row_id: np.ndarray, first: np.ndarray, end: np.ndarray) -> tupl
     return row_id[new], first[new], (reach - text)[last]
 
 
-def _ask(parts: int):
-    """Pack the marks of a task's places by range; what the task's own texts show is told as spans."""
+def _in_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The texts in chunks; ``doc``, ``id`` and ``size`` (bytes) have an entry for each text."""
+    for batch in batches:
+        texts = batch["text"].tolist()
+        for part in in_chunks(texts, CHUNK):
+            coded = [t.encode("utf-8", "replace") for t in texts[part]]
+            yield pd.DataFrame({
+                "doc": [batch["doc"].to_numpy(np.int64)[part].tobytes()],
+                "id": [batch["id"].to_numpy(np.int64)[part].tobytes()],
+                "size": [np.fromiter(map(len, coded), np.int64, len(coded)).tobytes()],
+                "texts": [zlib.compress(b"".join(coded), 1)]})
+
+
+class _Chunk:
+    """The texts of a chunk and their chosen places.
+
+    ``copied`` tells the places whose stretch a smaller document of the chunk has. ``asking``
+    has one place for each different stretch, in its smallest document.
+    """
+
+    def __init__(self, row: tuple) -> None:
+        self.doc, self.id, size = (np.frombuffer(x, np.int64) for x in (row.doc, row.id, row.size))
+        data = zlib.decompress(row.texts)
+        self.coded = [data[end - n:end] for n, end in zip(size.tolist(), np.cumsum(size).tolist())]
+        self.key, self.text, self.first, self.end, self.mark = _places(self.coded)
+        doc = self.doc[self.text]
+        order = np.lexsort((doc, self.mark))
+        new = np.r_[True, np.diff(self.mark[order]) != 0][:len(order)]
+        self.asking = order[new]
+        self.copied = np.zeros(len(order), bool)
+        self.copied[order] = doc[order] > doc[self.asking][np.cumsum(new) - 1]
+
+
+def _ask(parts: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Pack the marks of each chunk's stretches by range; ``id`` is the number of the chunk."""
+    def asked(row: tuple) -> pd.DataFrame:
+        found, rows = _Chunk(row), []
+        # Chosen places have small hashes, so these are mixed again for ranges of equal size.
+        where = ((mixed(found.key[found.asking]) >> HALF) * np.uint64(parts) >> HALF).astype(np.int64)
+        order = np.lexsort((found.text[found.asking], where))
+        where, sent = where[order], found.asking[order]
+        cuts = np.flatnonzero(np.diff(where)) + 1
+        for part, at in zip(where[np.r_[0, cuts][:len(where)]], np.split(sent, cuts)):
+            new = np.flatnonzero(np.r_[True, np.diff(found.text[at]) != 0])
+            rows.append((part, np.full(len(new), row.chunk, np.int64).tobytes(),
+                         found.doc[found.text[at[new]]].tobytes(),
+                         np.diff(np.r_[new, len(at)]).astype(np.uint32).tobytes(), found.mark[at].tobytes()))
+        return pd.DataFrame(rows, columns=["part", "id", "doc", "n", "marks"])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch["text"].tolist()
-            for part in in_chunks(texts, CHUNK):
-                key, text, first, end, mark = _places([t.encode("utf-8", "replace") for t in texts[part]])
-                if not len(key):
-                    continue
-                doc, row_id = batch["doc"].to_numpy()[part][text], batch["id"].to_numpy()[part][text]
-                where = ((key >> HALF) * np.uint64(parts) >> HALF).astype(np.int64)
-                order = np.lexsort((row_id, doc, mark, where))
-                new = np.r_[True, (np.diff(mark[order]) != 0) | (np.diff(where[order]) != 0)]
-                copied = doc[order] > doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-                copy = order[copied]
-                spans = np.stack(joined_spans(row_id[copy], first[copy], end[copy]), 1)
-                rows = [(int(where[0]), None, None, None, None, spans.tobytes())]
-                # A document asks once for each different stretch.
-                sent = order[~copied & (new | np.r_[True, np.diff(row_id[order]) != 0])]
-                sent = sent[np.lexsort((text[sent], where[sent]))]
-                cuts = np.flatnonzero(np.diff(where[sent])) + 1
-                for at in np.split(sent, cuts):
-                    new = np.flatnonzero(np.r_[True, np.diff(text[at]) != 0])
-                    rows.append((int(where[at[0]]), row_id[at[new]].tobytes(), doc[at[new]].tobytes(),
-                                 np.diff(np.r_[new, len(at)]).astype(np.uint32).tobytes(), mark[at].tobytes(), None))
-                yield pd.DataFrame(rows, columns=["part", "id", "doc", "n", "marks", "spans"])
+            yield from map(asked, batch.itertuples())
     return run
 
 
@@ -179,78 +206,50 @@ def _stretches(numbers: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    """For each document, its marks in a range that a smaller document has, and those to be compared by text."""
-    def table(row_id: np.ndarray, *columns: pa.Array) -> pa.Table:
-        return pa.table([pa.array(row_id, pa.int64()), *columns], ["id", "covered", "contested", "spans"])
-
-    def ends(of: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(np.r_[of[1:] != of[:-1], True][:len(of)]) + 1
-
-    rows = asked.to_pandas()
-    told = np.frombuffer(b"".join(rows["spans"].dropna()), np.int64).reshape(-1, 3)
-    end = ends(told[:, 0])
-    none = _stretches(told[:0], 0 * end)
-    out = [table(told[end - 1, 0], none, none, _stretches(told[:, 1:], 2 * end))]
-    rows = rows[rows["marks"].notna()]
-    n = np.frombuffer(b"".join(rows["n"]), np.uint32)
-    row_id, doc = (np.repeat(np.frombuffer(b"".join(rows[c]), np.int64), n) for c in ("id", "doc"))
-    mark = np.frombuffer(b"".join(rows["marks"]), np.uint64)
-    if len(mark):
-        order = np.lexsort((doc, mark))
-        row_id, doc, mark = row_id[order], doc[order], mark[order]
-        new = np.r_[True, mark[1:] != mark[:-1]]
-        covered = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
-        place = np.r_[True, np.diff(mark >> HALF) != 0]
-        first = np.flatnonzero(place)
-        # Texts are compared where several documents have a place in different stretches.
-        differ = (np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first)) & np.logical_or.reduceat(
-            new & ~place, first)
-        keep = np.flatnonzero(covered | differ[np.cumsum(place) - 1])
-        keep = keep[np.argsort(row_id[keep], kind="stable")]
-        row_id, mark, covered = row_id[keep], mark[keep], covered[keep]
-        end = ends(row_id)
-        n_covered = np.cumsum(covered)[end - 1]
-        out.append(table(row_id[end - 1], _stretches(mark[covered], n_covered),
-                         _stretches(mark[~covered], end - n_covered), _stretches(mark[:0], 0 * end)))
-    return pa.concat_tables(out)
-
-
-def _of_texts(lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """The packed 8-byte numbers of every text, with the number of the text."""
-    data = [b"".join(x) for x in lists]
-    return np.frombuffer(b"".join(data), np.uint64), np.repeat(
-        np.arange(len(data)), np.fromiter(map(len, data), np.int64, len(data)) // 8)
+    """For each ``id``, its marks in a range that a smaller document has, and those to be compared by text."""
+    n, mark = (np.frombuffer(b"".join(asked[c].to_pylist()), kind)
+               for c, kind in (("n", np.uint32), ("marks", np.uint64)))
+    row_id, doc = (np.repeat(np.frombuffer(b"".join(asked[c].to_pylist()), np.int64), n) for c in ("id", "doc"))
+    order = np.lexsort((doc, mark))
+    row_id, doc, mark = row_id[order], doc[order], mark[order]
+    new = np.r_[True, mark[1:] != mark[:-1]]
+    covered = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
+    place = np.r_[True, np.diff(mark >> HALF) != 0]
+    first = np.flatnonzero(place)
+    # Texts are compared where several documents have a place in different stretches.
+    differ = (np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first)) & np.logical_or.reduceat(
+        new & ~place, first)
+    keep = np.flatnonzero(covered | differ[np.cumsum(place) - 1])
+    keep = keep[np.argsort(row_id[keep], kind="stable")]
+    row_id, mark, covered = row_id[keep], mark[keep], covered[keep]
+    end = np.flatnonzero(np.r_[row_id[1:] != row_id[:-1], True][:len(row_id)]) + 1
+    n_covered = np.cumsum(covered)[end - 1]
+    return pa.table([pa.array(row_id[end - 1], pa.int64()), _stretches(mark[covered], n_covered),
+                     _stretches(mark[~covered], end - n_covered)], ["id", "covered", "contested"])
 
 
 def _compare_or_cover(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The stretches to compare, with their text, and spans known to be in a smaller document."""
+    def of(row: tuple) -> Iterator[pd.DataFrame]:
+        found = _Chunk(row)
+        text, first, end, mark = found.text, found.first, found.end, found.mark
+        told, contested = (np.isin(mark, np.frombuffer(b"".join(x), np.uint64)) for x in (row.covered, row.contested))
+        covered = found.copied | told
+        row_id, begin, stop = joined_spans(found.id[text[covered]], first[covered], end[covered])
+        yield pd.DataFrame({"id": row_id, "first": begin, "end": stop}).reindex(columns=PLACE_COLUMNS)
+        at = np.flatnonzero(contested & ~covered)
+        at = at[np.lexsort((first[at], mark[at], text[at]))]
+        new = np.flatnonzero(np.r_[True, (np.diff(mark[at]) != 0) | (np.diff(text[at]) != 0)][:len(at)])
+        places, lead = first[at].tobytes(), at[new]
+        yield pd.DataFrame({
+            "key": found.key[lead].view(np.int64), "doc": found.doc[text[lead]], "id": found.id[text[lead]],
+            "at": [places[8 * a:8 * b] for a, b in zip(new, [*new[1:], len(at)])],
+            "bytes": [found.coded[t][a:b] for t, a, b in zip(text[lead], first[lead], end[lead])],
+        }).reindex(columns=PLACE_COLUMNS)
+
     for batch in batches:
-        packed = batch["text"].tolist()
-        for part in in_chunks(packed, CHUNK // 4):
-            coded = [zlib.decompress(t) for t in packed[part]]
-            row_ids, docs = batch["id"].to_numpy()[part], batch["doc"].to_numpy()[part]
-            key, text, first, end, mark = _places(coded)
-
-            def among(column: str) -> np.ndarray:
-                marks, of = _of_texts(batch[column].iloc[part])
-                return np.isin(mark ^ mixed(text.astype(np.uint64)), marks ^ mixed(of.astype(np.uint64)))
-
-            covered = among("covered")
-            told, of = _of_texts(batch["spans"].iloc[part])
-            told = told.view(np.int64).reshape(-1, 2)
-            row_id, begin, stop = joined_spans(
-                np.r_[row_ids[text[covered]], row_ids[of[::2]]], np.r_[first[covered], told[:, 0]],
-                np.r_[end[covered], told[:, 1]])
-            yield pd.DataFrame({"id": row_id, "first": begin, "end": stop}).reindex(columns=PLACE_COLUMNS)
-            at = np.flatnonzero(among("contested") & ~covered)
-            at = at[np.lexsort((first[at], mark[at], text[at]))]
-            new = np.flatnonzero(np.r_[True, (np.diff(mark[at]) != 0) | (np.diff(text[at]) != 0)][:len(at)])
-            places, lead = first[at].tobytes(), at[new]
-            yield pd.DataFrame({
-                "key": key[lead].view(np.int64), "doc": docs[text[lead]], "id": row_ids[text[lead]],
-                "at": [places[8 * a:8 * b] for a, b in zip(new, [*new[1:], len(at)])],
-                "bytes": [coded[t][a:b] for t, a, b in zip(text[lead], first[lead], end[lead])],
-            }).reindex(columns=PLACE_COLUMNS)
+        for row in batch.itertuples():
+            yield from of(row)
 
 
 @F.pandas_udf(BinaryType())
@@ -269,17 +268,22 @@ def shared_places(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
 
     ``at`` packs the 8-byte positions in the text at which the stretch ``bytes`` begins.
     """
-    own = _with_id(docs, text, key)
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    parts = 1 + size // RANGE_BYTES
     spark = docs.sparkSession
-    with temporary_dir(spark, "shared-marks") as folder, settings(spark, SMALL_BATCHES | CLEAN_SHUFFLES):
-        own.select("doc", "id", "text").mapInPandas(_ask(parts), ASKED).groupBy("part").applyInArrow(
-            _answer, ANSWER).write.parquet(folder)
-        answers = spark.read.schema(ANSWER).parquet(folder).groupBy("id").agg(
-            *(F.collect_list(c).alias(c) for c in ("covered", "contested", "spans")))
-        return stored(own.select("doc", "id", _packed("text").alias("text")).join(answers, "id").mapInPandas(
-            _compare_or_cover, PLACE), "shared-places")
+    with temporary_dir(spark, "shared-marks") as folder:
+        with settings(spark, {BATCH_BYTES: str(CHUNK)}):
+            _with_id(docs, text, key).select("doc", "id", "text").mapInPandas(_in_chunks, TEXTS).withColumn(
+                "chunk", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
+        chunks = spark.read.schema(f"{TEXTS}, chunk bigint").parquet(f"{folder}/texts")
+        with settings(spark, CLEAN_SHUFFLES | {BATCH_BYTES: str(FEW_CHUNKS)}):
+            chunks.mapInPandas(_ask(1 + size // RANGE_BYTES), ASKED).groupBy("part").applyInArrow(
+                _answer, ANSWER).write.parquet(f"{folder}/answers")
+        answers = spark.read.schema(ANSWER).parquet(f"{folder}/answers").groupBy(F.col("id").alias("chunk")).agg(
+            *(F.collect_list(c).alias(c) for c in ("covered", "contested")))
+        # Few chunks for each task, as a task holds all of its own.
+        told = chunks.repartition(1 + size // CHUNK, "chunk").join(answers, "chunk", "left").withColumns({
+            c: F.coalesce(c, F.array().cast("array<binary>")) for c in ("covered", "contested")})
+        return stored(told.mapInPandas(_compare_or_cover, PLACE), "shared-places", FEW_CHUNKS)
 
 
 def _at_places(rows: pd.DataFrame, row: np.ndarray, first: np.ndarray, end: np.ndarray) -> pd.DataFrame:

@@ -302,6 +302,16 @@ def test_answers_about_passages_take_little_memory():
     assert peak < 150 * 2 * n
 
 
+def test_ranges_of_passages_have_equal_sizes():
+    texts = pd.DataFrame({"doc": range(40), "id": range(40), "text": [sentence(i, 400) for i in range(40)]})
+    chunks = pd.concat(suffix_index._in_chunks([texts])).assign(chunk=7)
+    asked = pd.concat(suffix_index._ask(20)([chunks]))
+    assert len(chunks) == 1 and sorted(asked["part"]) == list(range(20))
+    # Chosen places have small hashes; ranges of these alone would put most places in the first.
+    sizes = asked["marks"].map(len)
+    assert sizes.max() < 1.5 * sizes.mean()
+
+
 def test_repeated_passages_keep_short_and_empty_texts(spark):
     made = spark.createDataFrame([(1, "short"), (2, None), (2, ""), (None, "x")], "doc_id bigint, text string")
     out = [tuple(r) for r in suffix_index.remove_repeats(made).collect()]
